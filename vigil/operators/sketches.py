@@ -1,0 +1,47 @@
+"""Count-min sketch built from Spark aggregations.
+
+A count-min sketch of depth ``d`` and width ``w = ceil(e / eps)`` answers "how many
+rows carry key k" with an estimate that is never below the true count and, with
+probability at least ``1 - exp(-d)`` per key, exceeds it by at most ``eps`` times the
+total.  Its table has ``d * w`` cells whatever the data size, so it is broadcast
+with a proven size bound and the per-key estimate is a broadcast lookup.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def sketch_shape(eps: float, depth: int) -> tuple[int, int]:
+    return depth, math.ceil(math.e / eps)
+
+
+def _cells(df: DataFrame, key: str, depth: int, width: int) -> DataFrame:
+    """Each row's ``depth`` cells: (row index i, column j = hash_i(key) mod width)."""
+    return df.select(F.col(key), F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("_i")).select(
+        key, "_i", F.pmod(F.xxhash64(F.col(key), F.col("_i")), F.lit(width)).alias("_j")
+    )
+
+
+def count_min_table(df: DataFrame, key: str, eps: float = 0.001, depth: int = 7) -> DataFrame:
+    """The sketch as a table (``_i``, ``_j``, ``_c``) of at most ``depth * ceil(e/eps)`` rows."""
+    d, w = sketch_shape(eps, depth)
+    return _cells(df.where(F.col(key).isNotNull()), key, d, w).groupBy("_i", "_j").agg(
+        F.count(F.lit(1)).alias("_c")
+    )
+
+
+def count_min_estimates(df: DataFrame, key: str, eps: float = 0.001, depth: int = 7) -> DataFrame:
+    """Per distinct non-null key: ``estimate``, the minimum of its cells (never below the true count)."""
+    d, w = sketch_shape(eps, depth)
+    table = F.broadcast(count_min_table(df, key, eps, depth))
+    keys = df.select(key).where(F.col(key).isNotNull()).distinct()
+    return (
+        _cells(keys, key, d, w)
+        .join(table, ["_i", "_j"])
+        .groupBy(key)
+        .agg(F.min("_c").alias("estimate"))
+    )

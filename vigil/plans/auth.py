@@ -31,8 +31,10 @@ from vigil.functions import (
     nan_to_null,
     travel_speed_kmh,
 )
+from vigil.operators.components import bipartite_components
 from vigil.operators.joins import mark_membership
 from vigil.operators.sequence import previous_in_order
+from vigil.operators.sketches import count_min_estimates
 
 FAILED = "Failed"
 SUCCESS = "Success"
@@ -168,3 +170,47 @@ def rolling_brute_force(logs: DataFrame, threshold: int = 15, window_seconds: in
     return counted.where(F.col("_real") & (F.col("failures_5m") > threshold)).select(
         "login_id", "ip_address", "user_id", "timestamp", "failures_5m"
     )
+
+
+def approx_brute_force_ips(logs: DataFrame, threshold: int = 15, eps: float = 0.001, depth: int = 7,
+                           status: str = FAILED) -> DataFrame:
+    """Addresses whose count-min estimate of failures exceeds ``threshold``.
+
+    The estimate is never below the true count and, with high probability, at most
+    ``eps`` times the total number of failures above it.  Counting state is the
+    fixed-size sketch table instead of one counter per address.
+    """
+    estimates = count_min_estimates(_failed(logs, status), "ip_address", eps, depth)
+    return estimates.where(F.col("estimate") > threshold).select(
+        "ip_address", F.col("estimate").cast("bigint").alias("estimated_failures")
+    )
+
+
+def approx_distinct_users_per_ip(logs: DataFrame, rsd: float = 0.01, status: str = FAILED) -> DataFrame:
+    """Per address: exact attempts and failures, and a HyperLogLog++ estimate of distinct users.
+
+    ``rsd`` is the relative standard deviation of the estimate; each address keeps a
+    fixed-size register array, so a proxy seen by millions of users costs the same
+    memory as any other address.
+    """
+    return (
+        logs.where(F.col("ip_address").isNotNull())
+        .groupBy("ip_address")
+        .agg(
+            F.count(F.lit(1)).alias("attempts"),
+            F.count(F.when(is_true(F.col("login_status") == status), F.lit(1))).alias("failures"),
+            F.approx_count_distinct("user_id", rsd).cast("bigint").alias("users_estimate"),
+        )
+    )
+
+
+def shared_ip_account_clusters(logs: DataFrame) -> DataFrame:
+    """Users linked through shared source addresses: smallest user id of the cluster and its size.
+
+    Users whose addresses are all unshared form clusters of one.
+    """
+    components = bipartite_components(logs.select("user_id", "ip_address"), "user_id", "ip_address")
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return components.join(sizes, "component").select(
+        "user_id", F.col("component").alias("cluster_id"), "cluster_size"
+    )
