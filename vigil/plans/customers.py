@@ -47,38 +47,49 @@ def analysis_date(ledger: DataFrame, offset_days: int = 1) -> DataFrame:
     )
 
 
-def _account_totals(ledger: DataFrame) -> DataFrame:
-    """Per non-null account: latest timestamp, entry count with an id, exact decimal total."""
+def account_totals(ledger: DataFrame) -> DataFrame:
+    """Per non-null account: latest timestamp, entry count with an id, exact decimal total.
+
+    These totals merge across batches (``merge_account_totals``), which is what
+    lets the account master be maintained incrementally.
+    """
     return (
         ledger.where(F.col("account_id").isNotNull())
         .groupBy("account_id")
         .agg(
             F.max("timestamp").alias("last_timestamp"),
             F.count("transaction_id").alias("frequency_count"),
-            F.coalesce(F.sum("amount_myr"), F.lit(0).cast("decimal(28,2)")).alias("_value_dec"),
+            F.coalesce(F.sum("amount_myr"), F.lit(0)).cast("decimal(38,2)").alias("value_total"),
         )
     )
 
 
-def rfm_metrics(ledger: DataFrame, keep_cents: bool = False) -> DataFrame:
-    """Recency, frequency and monetary value per account (no profile join)."""
-    as_of = F.broadcast(analysis_date(ledger).select("as_of"))
-    out = _account_totals(ledger).crossJoin(as_of).select(
+def merge_account_totals(previous: DataFrame, batch: DataFrame) -> DataFrame:
+    """Fold a batch's account totals into earlier ones."""
+    return previous.unionByName(batch).groupBy("account_id").agg(
+        F.max("last_timestamp").alias("last_timestamp"),
+        F.sum("frequency_count").cast("bigint").alias("frequency_count"),
+        F.sum("value_total").cast("decimal(38,2)").alias("value_total"),
+    )
+
+
+def _metrics(totals: DataFrame, as_of: DataFrame, keep_cents: bool) -> DataFrame:
+    return totals.crossJoin(F.broadcast(as_of.select("as_of"))).select(
         "account_id",
         whole_days("last_timestamp", "as_of").alias("recency_days"),
         F.col("frequency_count").cast("bigint").alias("frequency_count"),
-        F.col("_value_dec").cast("double").alias("lifetime_value_myr"),
-        *([(F.col("_value_dec") * 100).cast("long").alias("_cents"), "as_of"] if keep_cents else []),
+        F.col("value_total").cast("double").alias("lifetime_value_myr"),
+        *([(F.col("value_total") * 100).cast("long").alias("_cents"), "as_of"] if keep_cents else []),
     )
-    return out
 
 
-def rfm_enriched(ledger: DataFrame, profiles: DataFrame, keep_cents: bool = False) -> DataFrame:
-    """RFM metrics left-joined to profiles, with account age and average transaction value."""
-    metrics = rfm_metrics(ledger, keep_cents=True)
-    joined = left_join_on_key(
-        metrics, profiles.select("account_id", *PROFILE_COLUMNS), "account_id"
-    )
+def rfm_metrics(ledger: DataFrame, keep_cents: bool = False) -> DataFrame:
+    """Recency, frequency and monetary value per account (no profile join)."""
+    return _metrics(account_totals(ledger), analysis_date(ledger), keep_cents)
+
+
+def _enrich(metrics: DataFrame, profiles: DataFrame, keep_cents: bool) -> DataFrame:
+    joined = left_join_on_key(metrics, profiles.select("account_id", *PROFILE_COLUMNS), "account_id")
     out = joined.select(
         *METRIC_COLUMNS,
         *PROFILE_COLUMNS,
@@ -91,6 +102,11 @@ def rfm_enriched(ledger: DataFrame, profiles: DataFrame, keep_cents: bool = Fals
     return out if keep_cents else out.drop("_cents")
 
 
+def rfm_enriched(ledger: DataFrame, profiles: DataFrame, keep_cents: bool = False) -> DataFrame:
+    """RFM metrics left-joined to profiles, with account age and average transaction value."""
+    return _enrich(rfm_metrics(ledger, keep_cents=True), profiles, keep_cents)
+
+
 def spend_quantile(enriched_with_cents: DataFrame, q: float = 0.75) -> DataFrame:
     """One row (accounts, p75): exact interpolated quantile of lifetime value over all rows.
 
@@ -147,7 +163,21 @@ def _materialized_enriched(ledger: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def rfm_segments(ledger: DataFrame, profiles: DataFrame, with_p75: bool = False) -> DataFrame:
     """One segment per account row: Churned, At-Risk VIP, New Active, Champion or Standard."""
-    enriched = _materialized_enriched(ledger, profiles)
+    return _segments(_materialized_enriched(ledger, profiles), with_p75)
+
+
+def segments_from_totals(totals: DataFrame, latest_timestamp, profiles: DataFrame) -> DataFrame:
+    """Segments from maintained account totals and the latest ledger instant seen (a Python datetime)."""
+    spark = totals.sparkSession
+    shared_root(spark)
+    as_of = spark.range(1).select(
+        F.timestamp_add("DAY", F.lit(1), F.lit(latest_timestamp).cast("timestamp_ntz")).alias("as_of")
+    )
+    enriched = _enrich(_metrics(totals, as_of, keep_cents=True), profiles, keep_cents=True).checkpoint(eager=True)
+    return _segments(enriched, False)
+
+
+def _segments(enriched: DataFrame, with_p75: bool) -> DataFrame:
     p75 = F.broadcast(spend_quantile(enriched).select("p75"))
     rules = _segment_rules(F.col("p75"))
     out = enriched.crossJoin(p75).select(*ENRICHED_COLUMNS, _segment(rules).alias("customer_segment"), "p75")
