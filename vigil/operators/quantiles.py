@@ -6,6 +6,9 @@ billions of rows would then sit in one executor's memory.  ``exact_group_quantil
 instead finds the two order statistics around position ``q * (n - 1)`` by radix
 selection:
 
+Groups of at most ``max_in_memory`` values (the common case) are sorted inside one
+task each, which bounds memory per group.  Larger groups use radix selection:
+
 1. per group: ``n`` (sum of weights), min and max;
 2. per pass: split the group's current value window into at most ``2**bits``
    buckets by ``(v - lo) >> shift``, count per (group, bucket) with map-side partial
@@ -36,6 +39,9 @@ def _bit_length(x: Column) -> Column:
     return F.when(x <= 0, F.lit(0)).otherwise(F.floor(F.log2(x.cast("double"))).cast("int") + 1)
 
 
+MAX_IN_MEMORY = 250_000
+
+
 def exact_group_quantile(
     df: DataFrame,
     keys: Sequence[str],
@@ -43,6 +49,8 @@ def exact_group_quantile(
     q: float,
     weight: str | None = None,
     bits: int = 20,
+    max_in_memory: int = MAX_IN_MEMORY,
+    all_small: bool | None = None,
 ) -> DataFrame:
     """Exact linearly interpolated ``q`` quantile of ``value`` per group of ``keys``.
 
@@ -51,13 +59,15 @@ def exact_group_quantile(
     Returns ``keys + [n, q_lo, q_hi, quantile]`` where ``q_lo``/``q_hi`` are the order
     statistics at ``floor``/``ceil`` of ``q * (n - 1)`` (0-based).
 
-    The per-group state (one small row per group) is checkpointed to the shared
-    checkpoint folder after every pass; passes stop once every group is resolved,
-    so a value range of ``r`` bits costs about ``r / bits`` passes.
+    Groups of at most ``max_in_memory`` values are sorted within one task (memory
+    per group is bounded by that size).  Larger groups go through radix selection:
+    their per-group state (one small row per group) is checkpointed to the shared
+    checkpoint folder after every pass, and passes stop once every group is
+    resolved, so a value range of ``r`` bits costs about ``r / bits`` passes.
+    ``all_small`` skips the size check when the caller already knows the answer.
     """
     if not 0.0 <= q <= 1.0:
         raise ValueError("q must lie in [0, 1]")
-    shared_root(df.sparkSession)
     keys = list(keys)
     single_group = not keys
     if single_group:
@@ -68,38 +78,68 @@ def exact_group_quantile(
         .select(*keys, F.col(value).cast("long").alias("_v"), w_expr.alias("_w"))
         .where(F.col("_w") > 0)
     )
-
     pos = F.lit(q) * (F.col("n") - 1).cast("double")
+    ranks = [F.floor(pos).cast("long").alias("_k_lo"), F.ceil(pos).cast("long").alias("_k_hi")]
+
+    if all_small is None:
+        all_small = not has_large_groups(v, keys, "_w", max_in_memory)
+    if all_small:
+        result = _in_memory(v, keys, ranks)
+    else:
+        shared_root(df.sparkSession)
+        sizes = v.groupBy(*keys).agg(F.sum("_w").alias("n"))
+        small_keys = sizes.where(F.col("n") <= max_in_memory).select(*keys)
+        large_keys = sizes.where(F.col("n") > max_in_memory).select(*keys)
+        small = _in_memory(_with_groups(v, small_keys, keys, single_group), keys, ranks)
+        large = _radix(_with_groups(v, large_keys, keys, single_group), keys, ranks, bits, single_group)
+        result = small.unionByName(large)
+
+    frac = pos - F.col("_k_lo").cast("double")
+    return result.select(
+        *([] if single_group else keys),
+        "n",
+        "q_lo",
+        "q_hi",
+        (F.col("q_lo").cast("double") + frac * (F.col("q_hi") - F.col("q_lo")).cast("double")).alias("quantile"),
+    )
+
+
+def has_large_groups(v: DataFrame, keys: Sequence[str], weight: str | None, max_in_memory: int) -> bool:
+    """Whether any group holds more than ``max_in_memory`` values (one aggregation, one row fetched)."""
+    w = F.col(weight) if weight else F.lit(1)
+    keys = list(keys)
+    sizes = v.groupBy(*keys).agg(F.sum(w).alias("_n")) if keys else v.agg(F.sum(w).alias("_n"))
+    return not sizes.where(F.col("_n") > max_in_memory).isEmpty()
+
+
+def _in_memory(v: DataFrame, keys: list[str], ranks) -> DataFrame:
+    """Order statistics of groups known to be small: each group's values sorted in one task."""
+    values = F.flatten(F.collect_list(F.array_repeat(F.col("_v"), F.col("_w").cast("int"))))
+    sorted_groups = v.groupBy(*keys).agg(F.sum("_w").alias("n"), F.sort_array(values).alias("_sorted"))
+    return sorted_groups.select(*keys, "n", *ranks, "_sorted").select(
+        *keys,
+        "n",
+        "_k_lo",
+        F.element_at("_sorted", (F.col("_k_lo") + 1).cast("int")).alias("q_lo"),
+        F.element_at("_sorted", (F.col("_k_hi") + 1).cast("int")).alias("q_hi"),
+    )
+
+
+def _radix(v: DataFrame, keys: list[str], ranks, bits: int, single_group: bool) -> DataFrame:
+    """Order statistics of large groups by checkpointed radix-selection passes."""
     state = (
         v.groupBy(*keys)
         .agg(F.sum("_w").alias("n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-        .select(
-            *keys,
-            "n",
-            F.floor(pos).cast("long").alias("_k_lo"),
-            F.ceil(pos).cast("long").alias("_k_hi"),
-            "_lo",
-            "_hi",
-            F.lit(0).cast("long").alias("_below"),
-        )
+        .select(*keys, "n", *ranks, "_lo", "_hi", F.lit(0).cast("long").alias("_below"))
         .withColumn("q_lo", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")))
         .withColumn("q_hi", F.col("q_lo"))
         .checkpoint(eager=True)
     )
-
     for _ in range(math.ceil(64 / bits) + 1):
         if state.where(F.col("q_lo").isNull()).isEmpty():
             break
         state = _refine(v, state, keys, bits, single_group).checkpoint(eager=True)
-
-    frac = pos - F.col("_k_lo").cast("double")
-    return state.select(
-        *([] if single_group else keys),
-        "n",
-        "q_lo",
-        "q_hi",
-        (F.col("q_lo").cast("double") + frac * (F.col("q_hi") - F.col("q_lo")).cast("double")).alias("quantile"),
-    )
+    return state.select(*keys, "n", "_k_lo", "q_lo", "q_hi")
 
 
 def _with_groups(big: DataFrame, groups: DataFrame, keys: list[str], single_group: bool) -> DataFrame:
@@ -165,20 +205,22 @@ def exact_group_median_mad(
     keys: Sequence[str],
     value: str,
     bits: int = 20,
+    max_in_memory: int = MAX_IN_MEMORY,
 ) -> DataFrame:
     """Exact median and unscaled median absolute deviation of an integral column per group.
 
-    Every pass reads the rows themselves and shuffles only bounded bucket counts.
     Deviations from a median that may end in .5 stay integral by doubling:
-    ``|2v - (q_lo + q_hi)|``.  Returns ``keys + [median, mad]`` for groups with at
+    ``|2v - (q_lo + q_hi)|``.  Both statistics run over the same groups, so group
+    sizes are checked once.  Returns ``keys + [median, mad]`` for groups with at
     least one non-null value.
     """
     keys = list(keys)
     rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("long").alias(value))
-    med = exact_group_quantile(rows, keys, value, 0.5, bits=bits)
+    all_small = not has_large_groups(rows, keys, None, max_in_memory)
+    med = exact_group_quantile(rows, keys, value, 0.5, bits=bits, max_in_memory=max_in_memory, all_small=all_small)
     centre = med.select(*keys, (F.col("q_lo") + F.col("q_hi")).alias("_two_m"), F.col("quantile").alias("median"))
     dev = rows.join(centre, keys).select(*keys, F.abs(F.col(value) * 2 - F.col("_two_m")).alias("_d2"))
-    mad = exact_group_quantile(dev, keys, "_d2", 0.5, bits=bits)
+    mad = exact_group_quantile(dev, keys, "_d2", 0.5, bits=bits, max_in_memory=max_in_memory, all_small=all_small)
     return centre.join(mad.select(*keys, (F.col("quantile") / 2.0).alias("mad")), keys, "left").select(
         *keys, "median", "mad"
     )

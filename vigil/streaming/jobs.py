@@ -106,7 +106,7 @@ def _daily_label_counts(flags: DataFrame) -> DataFrame:
     )
 
 
-def incremental_auth_flags(spark: SparkSession, folder: str, root: str, buckets: int = 64) -> BucketedRecompute:
+def incremental_auth_flags(spark: SparkSession, folder: str, root: str, buckets: int = 32) -> BucketedRecompute:
     """Keep the flagged login table equal to the full analysis over all lines received so far."""
     state = BucketedRecompute(f"{root}/state", _auth_bucket_key, auth.auth_threat_flags, buckets,
                               summary=_daily_label_counts)
@@ -136,7 +136,7 @@ def _travel_rows(history: DataFrame) -> DataFrame:
     )
 
 
-def impossible_travel_alerts(spark: SparkSession, folder: str, root: str, buckets: int = 64) -> DataFrame:
+def impossible_travel_alerts(spark: SparkSession, folder: str, root: str, buckets: int = 32) -> DataFrame:
     """Impossible-travel alerts from the login stream; late lines revise or withdraw earlier alerts.
 
     Each user's successes are the state (landed by user bucket); a batch recomputes
@@ -215,7 +215,7 @@ def _insider_bucket_key(df: DataFrame) -> Column:
 
 
 def maintained_insider_flags(spark: SparkSession, folder: str, roster_reader, root: str,
-                             buckets: int = 64) -> DataFrame:
+                             buckets: int = 32) -> DataFrame:
     """Keep the flagged access table equal to the full analysis over lines received so far.
 
     Only employees with new lines have their baselines and labels recomputed; the
@@ -230,7 +230,7 @@ def maintained_insider_flags(spark: SparkSession, folder: str, roster_reader, ro
 
 
 def upsert_employee_baselines(spark: SparkSession, access: DataFrame, root: str, dates_per_batch: int = 1,
-                              buckets: int = 64, through: str | None = None) -> DataFrame:
+                              buckets: int = 32, through: str | None = None) -> DataFrame:
     """Maintain per-employee transfer baselines by merging access lines in batches of received dates."""
     state = BucketedRecompute(f"{root}/state", lambda df: F.col("employee_id"), insider.transfer_baselines, buckets)
     transfers = access.where(insider.is_transfer() & F.col("employee_id").isNotNull())
@@ -311,7 +311,7 @@ def _read_or_empty(spark: SparkSession, path: str, reader, schema: str) -> DataF
         raise
 
 
-def run_upsert_employee_baselines(spark: SparkSession, root: str, dates_per_batch: int = 7) -> DataFrame:
+def run_upsert_employee_baselines(spark: SparkSession, root: str, dates_per_batch: int = 30) -> DataFrame:
     """Baselines maintained over the access log of ``root`` in batches of received dates."""
     from vigil.session import job_folder
     from vigil.sources import read_table
@@ -320,7 +320,7 @@ def run_upsert_employee_baselines(spark: SparkSession, root: str, dates_per_batc
                                      job_folder(spark, "employee_baselines"), dates_per_batch)
 
 
-def run_upsert_rfm_master(spark: SparkSession, root: str, dates_per_batch: int = 7) -> DataFrame:
+def run_upsert_rfm_master(spark: SparkSession, root: str, dates_per_batch: int = 30) -> DataFrame:
     """Account master maintained over the ledger of ``root`` in batches of calendar dates."""
     from vigil.session import job_folder
     from vigil.sources import read_table

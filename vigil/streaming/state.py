@@ -48,7 +48,7 @@ class BucketedRecompute:
         root: str,
         bucket_key: Callable[[DataFrame], Column],
         recompute: Callable[[DataFrame], DataFrame],
-        buckets: int = 64,
+        buckets: int = 32,
         summary: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.root = root.rstrip("/")
