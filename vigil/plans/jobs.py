@@ -345,3 +345,31 @@ def run_ingest_csv(spark: SparkSession, csv_path: str, name: str, out_folder: st
     write_table(bad, f"{out}/quarantine")
     log.info("ingest %s: %d lines quarantined", name, spark.read.parquet(f"{out}/quarantine").count())
     return spark.read.parquet(f"{out}/typed")
+
+
+# --- learned models ----------------------------------------------------------------
+
+def run_churn_behavior_classifier(spark: SparkSession, root: str) -> DataFrame:
+    from vigil.plans import models
+
+    ledger, profiles = _ledger_profiles(spark, root)
+    labels = read_table(spark, root, "account_labels")
+    predictions = models.churn_behavior_classifier(ledger, profiles, labels)
+    out = _publish(spark, predictions, "churn_behavior_predictions")
+    score = models.held_out_accuracy(out, labels).first()
+    log.info("churn classifier held-out: %s", score.asDict() if score else None)
+    return out
+
+
+def run_login_threat_classifier(spark: SparkSession, root: str) -> DataFrame:
+    from vigil.plans import models
+
+    predictions = models.login_threat_classifier(read_table(spark, root, "auth_logs"),
+                                                 read_table(spark, root, "login_labels"))
+    return _publish(spark, predictions, "login_threat_predictions", "predicted_threat")
+
+
+def run_lifetime_value_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from vigil.plans import models
+
+    return _publish(spark, models.lifetime_value_forecast(*_ledger_profiles(spark, root)), "lifetime_value_forecast")
