@@ -49,7 +49,8 @@ AUTH_COLUMNS = [
 
 
 def _failed(logs: DataFrame, status: str = FAILED) -> DataFrame:
-    return logs.where(is_true(F.col("login_status") == status) & F.col("ip_address").isNotNull())
+    # Plain predicates (a WHERE drops NULL anyway) so the scan can push them down.
+    return logs.where((F.col("login_status") == status) & F.col("ip_address").isNotNull())
 
 
 def failed_login_counts(logs: DataFrame, status: str = FAILED) -> DataFrame:
@@ -76,7 +77,7 @@ def brute_force_logins(logs: DataFrame, threshold: int = 15, status: str = FAILE
 
 
 def _successes(logs: DataFrame) -> DataFrame:
-    return logs.where(is_true(F.col("login_status") == SUCCESS) & F.col("user_id").isNotNull())
+    return logs.where((F.col("login_status") == SUCCESS) & F.col("user_id").isNotNull())
 
 
 def _with_previous_success(successes: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
@@ -130,11 +131,11 @@ def auth_threat_flags(
     success_rule = is_true(F.col("login_status") == SUCCESS) & F.col("user_id").isNotNull()
     failed_rule = is_true(F.col("login_status") == FAILED) & F.col("ip_address").isNotNull()
 
-    travel = _with_previous_success(logs.where(success_rule), bucket_seconds).select(
+    travel = _with_previous_success(_successes(logs), bucket_seconds).select(
         *AUTH_COLUMNS, first_label([(_travel_rule(max_kmh), IMPOSSIBLE_TRAVEL)], NO_THREAT).alias("flagged_threat")
     )
     hot = failed_login_counts(logs).where(F.col("failure_count") > threshold)
-    failed = mark_membership(logs.where(failed_rule), hot, "ip_address", "_hot").select(
+    failed = mark_membership(_failed(logs), hot, "ip_address", "_hot").select(
         *AUTH_COLUMNS, first_label([(F.col("_hot"), BRUTE_FORCE)], NO_THREAT).alias("flagged_threat")
     )
     rest = logs.where(~success_rule & ~failed_rule).select(*AUTH_COLUMNS, F.lit(NO_THREAT).alias("flagged_threat"))

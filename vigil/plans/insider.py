@@ -50,9 +50,15 @@ ENRICHED_COLUMNS = ACCESS_COLUMNS + ROSTER_CONTEXT + ["hour_of_day"]
 
 
 def is_transfer(actions: Sequence[str] = TRANSFER_ACTIONS) -> F.Column:
+    """Null-safe transfer test for labels and complements."""
     return in_values("action", actions)
 
 
+def transfer_filter(actions: Sequence[str] = TRANSFER_ACTIONS) -> F.Column:
+    """Transfer test for WHERE clauses, in a form the scan can push down."""
+    return F.col("action").isin(*actions)
+
+
 def enrich_access_logs(access: DataFrame, roster: DataFrame) -> DataFrame:
     """Access lines with the roster's context columns and ``hour_of_day``."""
     joined = left_join_on_key(access.select(*ACCESS_COLUMNS), roster.select("employee_id", *ROSTER_CONTEXT),
@@ -71,7 +77,7 @@ def _midnight_rule(min_bytes: float) -> F.Column:
 def off_hours_exfiltration(access: DataFrame, roster: DataFrame, min_bytes: float = 1e9) -> DataFrame:
     """Transfers over ``min_bytes`` made outside the employee's shift."""
     return (
-        enrich_access_logs(access.where(is_transfer() & (F.col("bytes_transferred") > min_bytes)), roster)
+        enrich_access_logs(access.where(transfer_filter() & (F.col("bytes_transferred") > min_bytes)), roster)
         .where(_midnight_rule(min_bytes))
         .select(
             "access_id", "timestamp", "employee_id", "department", "role", "system_accessed", "action",
@@ -81,7 +87,7 @@ def off_hours_exfiltration(access: DataFrame, roster: DataFrame, min_bytes: floa
 
 
 def _transfers(access: DataFrame) -> DataFrame:
-    return access.where(is_transfer() & F.col("employee_id").isNotNull())
+    return access.where(transfer_filter() & F.col("employee_id").isNotNull())
 
 
 def transfer_baselines(access: DataFrame, approximate: bool = False, accuracy: int = 10_000) -> DataFrame:
@@ -144,7 +150,7 @@ def _labelled(
     if baselines is None:
         baselines = transfer_baselines(access)
     scored_rule = is_transfer() & F.col("employee_id").isNotNull()
-    scored = _score(enrich_access_logs(access.where(scored_rule), roster), baselines, mad_fallback)
+    scored = _score(enrich_access_logs(_transfers(access), roster), baselines, mad_fallback)
     midnight = _midnight_rule(exfil_bytes)
     leak = (F.col("bytes_transferred") > leak_bytes) & (F.col("robust_z_score") > z_threshold)
     labelled = scored.select(
@@ -190,7 +196,7 @@ def slow_leak_transfers(
     baselines: DataFrame | None = None,
 ) -> DataFrame:
     """Transfers labelled Volume Anomaly (Slow Leak), with their robust z-score."""
-    access_leaks = access.where(is_transfer() & F.col("employee_id").isNotNull())
+    access_leaks = _transfers(access)
     if baselines is None:
         baselines = transfer_baselines(access)
     return (

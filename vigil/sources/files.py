@@ -19,13 +19,15 @@ from pyspark.sql import types as T
 TIMESTAMP_WRITE_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 TIMESTAMP_READ_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 CORRUPT = "_corrupt_record"
+# Quoted empty fields ("") are read as this marker and turned back into empty
+# strings, so that only truly empty fields become NULL.
+EMPTY_MARK = "\u0000vigil-empty\u0000"
 
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "encoding": "UTF-8",
     "timestampNTZFormat": TIMESTAMP_WRITE_FORMAT,
     "dateFormat": "yyyy-MM-dd",
@@ -39,10 +41,20 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
 
 
+def _unmark_empty(df: DataFrame, schema: T.StructType) -> DataFrame:
+    cols = [
+        F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields
+    ]
+    return df.select(*cols, *[c for c in df.columns if c not in schema.fieldNames()])
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by ``write_csv`` back with a declared schema (no inference)."""
-    opts = dict(CSV_OPTIONS, timestampNTZFormat=TIMESTAMP_READ_FORMAT, multiLine="true", mode="FAILFAST")
-    return spark.read.schema(schema).options(**opts).csv(path)
+    opts = dict(CSV_OPTIONS, timestampNTZFormat=TIMESTAMP_READ_FORMAT, multiLine="true", mode="FAILFAST",
+                emptyValue=EMPTY_MARK)
+    return _unmark_empty(spark.read.schema(schema).options(**opts).csv(path), schema)
 
 
 def _valid(field: T.StructField) -> tuple[F.Column, F.Column]:
@@ -90,9 +102,11 @@ def ingest_csv(
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]
                                + [T.StructField(CORRUPT, T.StringType())])
-    opts = dict(CSV_OPTIONS, multiLine="true", mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT)
+    opts = dict(CSV_OPTIONS, multiLine="true", mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT,
+                emptyValue=EMPTY_MARK)
     opts.pop("timestampNTZFormat")
     raw = spark.read.schema(text_schema).options(**opts).csv(path if isinstance(path, str) else list(path))
+    raw = _unmark_empty(raw, text_schema)
 
     typed_cols, failures = [], []
     for field in schema.fields:
