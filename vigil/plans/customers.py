@@ -232,10 +232,23 @@ def ledger_accounts_without_profile(ledger: DataFrame, profiles: DataFrame) -> D
 
 
 def segment_channel_city_summary(segments: DataFrame) -> DataFrame:
-    """Accounts and spend per (channel, city, segment) from segmented account rows."""
-    return segments.groupBy("acquisition_channel", "city", "customer_segment").agg(
-        F.count(F.lit(1)).alias("accounts"),
-        F.sum("lifetime_value_myr").alias("value_total"),
-        F.avg("lifetime_value_myr").alias("value_avg"),
-        F.avg("recency_days").cast("double").alias("recency_avg"),
+    """Accounts and spend per (channel, city, segment) from segmented account rows.
+
+    Values are summed as exact two-place decimals (each double is the rounding of one),
+    so totals and means do not depend on partitioning.
+    """
+    exact = F.col("lifetime_value_myr").cast("decimal(38,2)")
+    return (
+        segments.groupBy("acquisition_channel", "city", "customer_segment")
+        .agg(
+            F.count(F.lit(1)).alias("accounts"),
+            F.sum(exact).alias("_total"),
+            F.avg("recency_days").cast("double").alias("recency_avg"),
+        )
+        .select(
+            "acquisition_channel", "city", "customer_segment", "accounts",
+            F.col("_total").cast("double").alias("value_total"),
+            (F.col("_total").cast("double") / F.col("accounts")).alias("value_avg"),
+            "recency_avg",
+        )
     )
