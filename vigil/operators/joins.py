@@ -27,13 +27,18 @@ def left_join_on_key(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     return matched.select(*cols).unionByName(unmatched.select(*cols))
 
 
-def mark_membership(facts: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
+def mark_membership(facts: DataFrame, keys: DataFrame, key: str, flag: str,
+                    facts_keys_not_null: bool = False) -> DataFrame:
     """Add boolean ``flag``: whether the row's ``key`` occurs in ``keys`` (never NULL).
 
     ``keys`` is reduced to distinct values first, so the join cannot multiply rows.
+    ``facts_keys_not_null`` skips the branch for NULL keys when the caller has
+    already filtered them out.
     """
     marks = keys.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
     joined = facts.where(F.col(key).isNotNull()).join(marks, key, "left")
+    if facts_keys_not_null:
+        return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).select(*facts.columns, flag)
     others = facts.where(F.col(key).isNull()).withColumn(flag, F.lit(False))
     cols = facts.columns + [flag]
     return (

@@ -218,7 +218,12 @@ def exact_group_median_mad(
     rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("long").alias(value))
     all_small = not has_large_groups(rows, keys, None, max_in_memory)
     med = exact_group_quantile(rows, keys, value, 0.5, bits=bits, max_in_memory=max_in_memory, all_small=all_small)
-    centre = med.select(*keys, (F.col("q_lo") + F.col("q_hi")).alias("_two_m"), F.col("quantile").alias("median"))
+    # One small row per group, used twice below: materialize it so the rows are
+    # aggregated once.
+    shared_root(df.sparkSession)
+    centre = med.select(
+        *keys, (F.col("q_lo") + F.col("q_hi")).alias("_two_m"), F.col("quantile").alias("median")
+    ).checkpoint(eager=True)
     dev = rows.join(centre, keys).select(*keys, F.abs(F.col(value) * 2 - F.col("_two_m")).alias("_d2"))
     mad = exact_group_quantile(dev, keys, "_d2", 0.5, bits=bits, max_in_memory=max_in_memory, all_small=all_small)
     return centre.join(mad.select(*keys, (F.col("quantile") / 2.0).alias("mad")), keys, "left").select(

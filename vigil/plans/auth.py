@@ -135,7 +135,7 @@ def auth_threat_flags(
         *AUTH_COLUMNS, first_label([(_travel_rule(max_kmh), IMPOSSIBLE_TRAVEL)], NO_THREAT).alias("flagged_threat")
     )
     hot = failed_login_counts(logs).where(F.col("failure_count") > threshold)
-    failed = mark_membership(_failed(logs), hot, "ip_address", "_hot").select(
+    failed = mark_membership(_failed(logs), hot, "ip_address", "_hot", facts_keys_not_null=True).select(
         *AUTH_COLUMNS, first_label([(F.col("_hot"), BRUTE_FORCE)], NO_THREAT).alias("flagged_threat")
     )
     rest = logs.where(~success_rule & ~failed_rule).select(*AUTH_COLUMNS, F.lit(NO_THREAT).alias("flagged_threat"))
