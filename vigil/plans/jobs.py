@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from vigil.operators import scenarios
 from vigil.plans import auth, customers, insider, reports
-from vigil.session import job_folder
+from vigil.session import job_folder, shared_root
 from vigil.sources import read_table
 from vigil.sources.files import (
     current_tables,
@@ -40,10 +40,16 @@ def _report(df: DataFrame, label: str, what: str) -> None:
     log.info("%s: %s", what, ", ".join(f"{r[label]}={r['rows']}" for r in counts))
 
 
+def published_root(spark: SparkSession, name: str) -> str:
+    """Stable location of a published table under the shared folder."""
+    return f"{shared_root(spark)}/vigil/published/{name}"
+
+
 def _publish(spark: SparkSession, df: DataFrame, name: str, label: str | None = None) -> DataFrame:
-    path = job_folder(spark, name)
-    write_table(df, path)
-    out = spark.read.parquet(path)
+    """Write ``df`` as the new version of table ``name``; readers switch only once it is complete."""
+    root = published_root(spark, name)
+    publish_tables(spark, root, {name: df})
+    out = spark.read.parquet(current_tables(spark, root)[name])
     if label:
         _report(out, label, name)
     return out
@@ -305,7 +311,7 @@ def run_nightly_detection(spark: SparkSession, root: str, publish_root: str | No
     ``publish_root``) only after all three are written; a failed run leaves the
     previous version in place.  Returns one row per table with its row count.
     """
-    publish_root = publish_root or f"{job_folder(spark, 'nightly')}"
+    publish_root = publish_root or published_root(spark, "nightly")
     tables = {
         "flagged_logins": auth.auth_threat_flags(read_table(spark, root, "auth_logs")),
         "flagged_accesses": insider.insider_threat_flags(read_table(spark, root, "access_logs"),

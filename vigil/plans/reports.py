@@ -140,13 +140,25 @@ def late_arrival_profile(auth_logs: DataFrame, access_logs: DataFrame, late_seco
     return profile(auth_logs, "auth_logs").unionByName(profile(access_logs, "access_logs"))
 
 
+def row_fingerprint(df: DataFrame) -> F.Column:
+    """A 128-bit fingerprint of a whole row: two seeded xxhash64 values over its fields and NULL mask.
+
+    Equal rows (NULL equal to NULL, NaN equal to NaN) get equal fingerprints; the
+    chance that two different rows share one is about 2^-128 per pair.  Grouping by
+    it shuffles a few bytes per row instead of the row itself.
+    """
+    cols = [F.col(c) for c in df.columns]
+    nulls = F.concat_ws("", *[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
+    return F.struct(F.xxhash64(nulls, *cols).alias("a"), F.xxhash64(F.lit("salt"), nulls, *cols).alias("b"))
+
+
 def _repeated_keys(df: DataFrame, key: str, source: str, count_name: str, variant_name: str) -> DataFrame:
     """Keys on more than one row, with the row count and the number of distinct full rows.
 
-    Two aggregation levels (full row, then key) keep a heavily repeated key combined
-    per task; grouping treats NULL as equal to NULL and NaN as equal to NaN.
+    Two aggregation levels (row fingerprint, then key) keep a heavily repeated key
+    combined per task.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = df.groupBy(key, row_fingerprint(df).alias("_fp")).agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_row.groupBy(key)
         .agg(F.sum("_n").alias(count_name), F.count(F.lit(1)).alias(variant_name))
