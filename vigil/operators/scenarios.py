@@ -4,7 +4,7 @@ Each function returns the whole input log, unchanged, with ``injected_label`` NU
 plus labelled synthetic rows built from a few parameters.  Synthetic rows have
 negative line ids so they cannot collide with collected ones.  The event rows are
 generated by Spark (``sequence`` + ``explode``) from a parameter row, so no rows
-pass through the driver.
+pass through the Spark driver.
 """
 
 from __future__ import annotations

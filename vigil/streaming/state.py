@@ -134,7 +134,7 @@ class DateBatches:
         """Call ``step(rows, last_date, state) -> state`` for each pending batch of dates.
 
         The distinct dates (one small row per calendar day) are the only values
-        brought to the driver.
+        brought to the Spark driver.
         """
         state = self.progress()
         last = state.get("last_date")
