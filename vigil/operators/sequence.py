@@ -42,6 +42,13 @@ def time_bucket(ts: str, bucket_seconds: int) -> Column:
     return F.floor(micros / F.lit(bucket_seconds * 1_000_000)).cast("long")
 
 
+def last_in_bucket(df: DataFrame, keys: Sequence[str], bucket: str, ts: str, tiebreak: Sequence[str],
+                   carry: Sequence[str]) -> DataFrame:
+    """Per (keys, bucket): the ``carry`` values of the bucket's last row in order, as struct ``_last``."""
+    carried = F.struct(*[F.col(c).alias(c) for c in carry])
+    return df.groupBy(*keys, bucket).agg(F.max_by(carried, _order_struct(ts, list(tiebreak))).alias("_last"))
+
+
 def previous_in_order(
     df: DataFrame,
     keys: Sequence[str],
@@ -50,23 +57,38 @@ def previous_in_order(
     carry: Sequence[str],
     prefix: str = "prev_",
     bucket_seconds: int = 86_400,
+    bucket_col: str | None = None,
+    prior: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: its value on the previous row of the same key.
 
     Rows are ordered by ``ts`` (NULLs last) then ``tiebreak``; the first row of a
     key gets NULLs.  Rows keep all their columns; rows with NULL keys are treated as
     one more key.  Identical rows are adjacent, so the second sees the first.
+
+    ``bucket_col`` names an existing column to use as the time bucket instead of
+    ``bucket_seconds`` periods; it must order like ``ts`` (rows with NULL ``ts`` in
+    the last bucket).  ``prior`` (keys + struct ``_last`` of the carried columns)
+    supplies, per key, the last row before all of ``df``'s rows, for callers that
+    process a suffix of a longer history.
     """
     keys, tiebreak, carry = list(keys), list(tiebreak), list(carry)
     order_cols = [ts, *tiebreak]
-    rows = df.withColumn("_bk", time_bucket(ts, bucket_seconds)).withColumn("_seed", F.lit(False))
-
-    carried = F.struct(*[F.col(c).alias(c) for c in carry])
-    last_per_bucket = rows.groupBy(*keys, "_bk").agg(F.max_by(carried, _order_struct(ts, tiebreak)).alias("_last"))
-    by_bucket = Window.partitionBy(*keys).orderBy(F.col("_bk").asc_nulls_last())
+    bucket = F.col(bucket_col) if bucket_col else time_bucket(ts, bucket_seconds)
+    rows = df.withColumn("_bk", bucket).withColumn("_seed", F.lit(False))
+
+    last_per_bucket = last_in_bucket(rows, keys, "_bk", ts, tiebreak, carry)
+    if prior is not None:
+        # The prior row sits in a bucket ordered before every real one (NULLs first here).
+        last_per_bucket = last_per_bucket.unionByName(
+            prior.select(*keys, F.lit(None).cast(last_per_bucket.schema["_bk"].dataType).alias("_bk"), "_last")
+        )
+    by_bucket = Window.partitionBy(*keys).orderBy(
+        F.col("_bk").asc_nulls_first() if prior is not None else F.col("_bk").asc_nulls_last()
+    )
     seeds = (
         last_per_bucket.select(*keys, "_bk", F.lag("_last").over(by_bucket).alias("_prev"))
-        .where(F.col("_prev").isNotNull())
+        .where(F.col("_prev").isNotNull() & (F.col("_bk").isNotNull() if prior is not None else F.lit(True)))
         .select(*keys, "_bk", *[F.col(f"_prev.{c}").alias(f"_s_{c}") for c in carry], F.lit(True).alias("_seed"))
     )
 

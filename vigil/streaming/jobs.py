@@ -16,6 +16,7 @@ from vigil.plans import auth, customers, insider
 from vigil.operators.quantiles import exact_group_median_mad
 from vigil.sources.files import write_table
 from vigil.sources.schemas import ACCESS_LOGS, AUTH_LOGS, LEDGER_ENTRIES
+from vigil.streaming.login_state import IncrementalLoginFlags
 from vigil.streaming.state import BucketedRecompute, DateBatches
 
 MAX_LATENESS = "11 days"
@@ -89,43 +90,25 @@ def brute_force_window_alerts(spark: SparkSession, folder: str, root: str, thres
                           "ip_address string, window_start timestamp_ntz, window_end timestamp_ntz, failures bigint")
 
 
-def _auth_bucket_key(df: DataFrame) -> Column:
-    """Successes depend on their user's history, failures on their address's; others on nothing."""
-    success = F.coalesce(F.col("login_status") == auth.SUCCESS, F.lit(False)) & F.col("user_id").isNotNull()
-    failed = F.coalesce(F.col("login_status") == auth.FAILED, F.lit(False)) & F.col("ip_address").isNotNull()
-    return (
-        F.when(success, F.concat(F.lit("u:"), F.col("user_id")))
-        .when(failed, F.concat(F.lit("a:"), F.col("ip_address")))
-        .otherwise(F.concat(F.lit("l:"), F.col("login_id").cast("string")))
-    )
-
-
-def _daily_label_counts(flags: DataFrame) -> DataFrame:
-    return flags.groupBy("bucket", F.to_date("timestamp").alias("event_date"), "flagged_threat").agg(
-        F.count(F.lit(1)).alias("logins")
-    )
-
+def incremental_auth_flags(spark: SparkSession, folder: str, root: str, buckets: int = 8) -> IncrementalLoginFlags:
+    """Keep the flagged login table equal to the full analysis over all lines received so far.
 
-def incremental_auth_flags(spark: SparkSession, folder: str, root: str, buckets: int = 32) -> BucketedRecompute:
-    """Keep the flagged login table equal to the full analysis over all lines received so far."""
-    state = BucketedRecompute(f"{root}/state", _auth_bucket_key, auth.auth_threat_flags, buckets,
-                              summary=_daily_label_counts)
+    Per-batch work is bounded by how late lines arrive, not by history (see
+    ``IncrementalLoginFlags``); progress is the stream's checkpoint.
+    """
+    state = IncrementalLoginFlags(f"{root}/state", buckets)
     stream = arrival_stream(spark, folder, AUTH_LOGS)
     _run(stream.writeStream.foreachBatch(state), f"{root}/checkpoint")
     return state
 
 
 def maintained_auth_flags(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    state = incremental_auth_flags(spark, folder, root)
-    return state.read_output(spark).select(*auth.AUTH_COLUMNS, "flagged_threat")
+    return incremental_auth_flags(spark, folder, root).read_output(spark)
 
 
 def daily_threat_counts(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Flagged logins per event date and label; days touched by late lines are recounted each batch."""
-    state = incremental_auth_flags(spark, folder, root)
-    return state.read_summary(spark).groupBy("event_date", "flagged_threat").agg(
-        F.sum("logins").cast("bigint").alias("logins")
-    )
+    return incremental_auth_flags(spark, folder, root).read_daily(spark)
 
 
 def _travel_rows(history: DataFrame) -> DataFrame:
