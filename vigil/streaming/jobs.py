@@ -111,27 +111,20 @@ def daily_threat_counts(spark: SparkSession, folder: str, root: str) -> DataFram
     return incremental_auth_flags(spark, folder, root).read_daily(spark)
 
 
-def _travel_rows(history: DataFrame) -> DataFrame:
-    metrics = auth._with_previous_success(history)
-    return metrics.select(
-        "login_id", "user_id", "timestamp", F.col("prev_timestamp").alias("previous_timestamp"),
-        "distance_km", "speed_kmh", F.coalesce(auth._travel_rule(1000.0), F.lit(False)).alias("alert"),
-    )
-
-
-def impossible_travel_alerts(spark: SparkSession, folder: str, root: str, buckets: int = 32) -> DataFrame:
+def impossible_travel_alerts(spark: SparkSession, folder: str, root: str, buckets: int = 8) -> DataFrame:
     """Impossible-travel alerts from the login stream; late lines revise or withdraw earlier alerts.
 
-    Each user's successes are the state (landed by user bucket); a batch recomputes
-    the travel metrics of the users it touches, so a late line takes its place in
-    time order and the alert it invalidates disappears.
+    Each user's successes are kept per (bucket, period); a batch recomputes only the
+    periods from its earliest new line onwards, seeded with each user's last earlier
+    success, so a late line takes its place in time order and the alerts it
+    invalidates disappear.
     """
-    state = BucketedRecompute(f"{root}/state", lambda df: F.col("user_id"), _travel_rows, buckets)
+    state = IncrementalLoginFlags(f"{root}/state", buckets)
     stream = arrival_stream(spark, folder, AUTH_LOGS).where(
         (F.col("login_status") == auth.SUCCESS) & F.col("user_id").isNotNull()
     )
     _run(stream.writeStream.foreachBatch(state), f"{root}/checkpoint")
-    return state.read_output(spark).where("alert").drop("alert")
+    return state.read_travel_alerts(spark)
 
 
 # --- access stream -----------------------------------------------------------------

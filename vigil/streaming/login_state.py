@@ -185,20 +185,29 @@ class IncrementalLoginFlags:
                                 bucket_col=DAY, prior=prior)
         hours = elapsed_hours("prev_timestamp", "timestamp")
         km = haversine_km("prev__lat", "prev__lon", "_lat", "_lon")
-        travel = seq.withColumn("speed_kmh", travel_speed_kmh(km, hours)).select(
+        travel = seq.withColumn("distance_km", km).withColumn(
+            "speed_kmh", travel_speed_kmh("distance_km", hours)
+        ).select(
             *keep,
             first_label([(F.col("prev__lat").isNotNull() & (F.col("speed_kmh") > self.max_kmh),
                           auth.IMPOSSIBLE_TRAVEL)], auth.NO_THREAT).alias("flagged_threat"),
+            F.col("prev_timestamp").alias("previous_timestamp"),
+            "distance_km",
+            "speed_kmh",
         )
+        no_travel = [F.lit(None).cast("timestamp_ntz").alias("previous_timestamp"),
+                     F.lit(None).cast("double").alias("distance_km"), F.lit(None).cast("double").alias("speed_kmh")]
         failed = (
             window.where((F.col("login_status") == auth.FAILED) & F.col("ip_address").isNotNull())
             .join(counts, "ip_address", "left")
             .select(*keep, first_label([(F.col("n") > self.threshold, auth.BRUTE_FORCE)], auth.NO_THREAT)
-                    .alias("flagged_threat"))
+                    .alias("flagged_threat"), *no_travel)
         )
         success_rule = F.coalesce(F.col("login_status") == auth.SUCCESS, F.lit(False)) & F.col("user_id").isNotNull()
         failed_rule = F.coalesce(F.col("login_status") == auth.FAILED, F.lit(False)) & F.col("ip_address").isNotNull()
-        rest = window.where(~success_rule & ~failed_rule).select(*keep, F.lit(auth.NO_THREAT).alias("flagged_threat"))
+        rest = window.where(~success_rule & ~failed_rule).select(
+            *keep, F.lit(auth.NO_THREAT).alias("flagged_threat"), *no_travel
+        )
         return travel.unionByName(failed).unionByName(rest)
 
     # -- reading ---------------------------------------------------------------------
@@ -206,6 +215,12 @@ class IncrementalLoginFlags:
     def read_output(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.output).select(*auth.AUTH_COLUMNS, "flagged_threat")
 
+    def read_travel_alerts(self, spark: SparkSession) -> DataFrame:
+        """Rows currently labelled Impossible Travel, with the previous success and the speed."""
+        return spark.read.parquet(self.output).where(F.col("flagged_threat") == auth.IMPOSSIBLE_TRAVEL).select(
+            "login_id", "user_id", "timestamp", "previous_timestamp", "distance_km", "speed_kmh"
+        )
+
     def read_daily(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.daily).groupBy("event_date", "flagged_threat").agg(
             F.sum("logins").cast("bigint").alias("logins")
