@@ -1,7 +1,6 @@
 import datetime as dt
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from builders import ledger_df, profiles_df

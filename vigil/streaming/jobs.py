@@ -54,9 +54,18 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
 
 # --- login stream ------------------------------------------------------------------
 
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 def _event_time(ts: str = "timestamp") -> Column:
-    """Zoned event time for watermarks (the naive wall clock read in the session zone)."""
-    return F.col(ts).cast("timestamp")
+    """Zoned event time for watermarks: the naive wall clock read as UTC, whatever the session zone."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), F.col(ts)))
+
+
+def _naive(instant: Column) -> Column:
+    """Back from an event-time instant to the naive wall clock it came from."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch_ntz())
 
 
 def brute_force_window_alerts(spark: SparkSession, folder: str, root: str, threshold: int = 15,
@@ -79,8 +88,8 @@ def brute_force_window_alerts(spark: SparkSession, folder: str, root: str, thres
         .where(F.col("failures") > threshold)
         .select(
             "ip_address",
-            F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("window.end").cast("timestamp_ntz").alias("window_end"),
+            _naive(F.col("window.start")).alias("window_start"),
+            _naive(F.col("window.end")).alias("window_end"),
             "failures",
         )
     )
