@@ -11,6 +11,7 @@ from vigil.functions.expressions import (
     is_true,
     mad_with_fallback,
     midnight,
+    naive_timestamp,
     nan_to_null,
     outside_shift,
     robust_z_score,
@@ -29,6 +30,7 @@ __all__ = [
     "is_true",
     "mad_with_fallback",
     "midnight",
+    "naive_timestamp",
     "nan_to_null",
     "outside_shift",
     "robust_z_score",

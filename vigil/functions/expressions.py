@@ -112,6 +112,12 @@ def first_label(rules: Sequence[tuple[Column, str]], default: str) -> Column:
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
 
 
+def naive_timestamp(value) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal from a Python datetime or text, independent of any time zone."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def in_values(c: ColumnOrName, values: Iterable[str]) -> Column:
     """Exact membership test; NULL gives false."""
     return is_true(_col(c).isin(*list(values)))

@@ -18,15 +18,11 @@ The result equals a per-key ``lag`` in the order ``ts`` (NULLs last) then
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_EPOCH = dt.datetime(1970, 1, 1)
-
-
 def _order_struct(ts: str, tiebreak: Sequence[str]) -> Column:
     """A struct whose natural ordering is ``ts`` then ``tiebreak``, each ascending with NULLs last."""
     fields = []
@@ -38,7 +34,7 @@ def _order_struct(ts: str, tiebreak: Sequence[str]) -> Column:
 
 def time_bucket(ts: str, bucket_seconds: int) -> Column:
     """Whole ``bucket_seconds`` periods since 1970 for a naive timestamp; NULL stays NULL."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(ts))
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts))
     return F.floor(micros / F.lit(bucket_seconds * 1_000_000)).cast("long")
 
 

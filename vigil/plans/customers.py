@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions import first_label, is_true, midnight, whole_days
+from vigil.functions import first_label, is_true, midnight, naive_timestamp, whole_days
 from vigil.operators.joins import left_join_on_key
 from vigil.operators.quantiles import exact_group_quantile
 from vigil.session import shared_root
@@ -171,7 +171,7 @@ def segments_from_totals(totals: DataFrame, latest_timestamp, profiles: DataFram
     spark = totals.sparkSession
     shared_root(spark)
     as_of = spark.range(1).select(
-        F.timestamp_add("DAY", F.lit(1), F.lit(latest_timestamp).cast("timestamp_ntz")).alias("as_of")
+        F.timestamp_add("DAY", F.lit(1), naive_timestamp(latest_timestamp)).alias("as_of")
     )
     enriched = _enrich(_metrics(totals, as_of, keep_cents=True), profiles, keep_cents=True).checkpoint(eager=True)
     return _segments(enriched, False)
