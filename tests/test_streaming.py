@@ -44,3 +44,22 @@ def test_streams_resume_after_restart_and_take_late_lines(spark):
     late = [login(1000 + i, at(seconds=rng.randrange(0, 600)), ip="1.1.1.1", status="Failed") for i in range(20)]
     auth_df(spark, rows[180:] + late).coalesce(1).write.parquet(f"{folder}/part=3")
     check(rows + late)
+
+
+def test_frozen_baselines_survive_restart(spark):
+    import datetime as dt
+
+    from builders import access, access_df
+
+    history = [access(i, dt.datetime(2024, 3, 1, 10, i), nbytes=v * 1_000_000)
+               for i, v in enumerate([10, 12, 14, 16, 15])]
+    stream_rows = [access(100, dt.datetime(2024, 8, 1, 10), nbytes=850_000_000)]
+    folder = tempfile.mkdtemp(prefix="access-", dir="/tmp")
+    root = tempfile.mkdtemp(prefix="leak-", dir="/tmp")
+    access_df(spark, stream_rows).coalesce(1).write.parquet(f"{folder}/part=0")
+    first = streams.slow_leak_alerts(spark, folder, access_df(spark, history + stream_rows), root)
+    assert [r["access_id"] for r in first.collect()] == [100]
+    # History changes after the start; the restarted stream still uses the frozen baselines.
+    later = history + [access(200 + i, dt.datetime(2024, 5, 1, 10, i), nbytes=900_000_000) for i in range(10)]
+    again = streams.slow_leak_alerts(spark, folder, access_df(spark, later), root)
+    assert [r["access_id"] for r in again.collect()] == [100]

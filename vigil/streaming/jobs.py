@@ -176,8 +176,11 @@ def slow_leak_alerts(spark: SparkSession, folder: str, access_history: DataFrame
                      min_bytes: float = 1e8) -> DataFrame:
     """Score streamed transfers (at or after ``cutoff``) against baselines frozen before the stream starts."""
     baseline_path = f"{root}/baselines"
-    write_table(frozen_baselines(access_history, cutoff), baseline_path)
-    baselines = spark.read.parquet(baseline_path)
+    # Frozen once: a restarted stream keeps scoring against the baselines it started with.
+    baselines = _read_or_empty(spark, baseline_path, lambda: spark.read.parquet(baseline_path), "employee_id string")
+    if "median_bytes" not in baselines.columns:
+        write_table(frozen_baselines(access_history, cutoff), baseline_path)
+        baselines = spark.read.parquet(baseline_path)
     stream = arrival_stream(spark, folder, ACCESS_LOGS)
     alerts = (
         stream.where(insider.is_transfer() & F.col("employee_id").isNotNull()
