@@ -187,6 +187,11 @@ def run_department_scope_violations(spark: SparkSession, root: str) -> DataFrame
     )
 
 
+def run_department_scope_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-scope accesses per department and system, for entitlement reviews."""
+    return reports.department_scope_summary(run_department_scope_violations(spark, root))
+
+
 def run_employee_risk_summary(spark: SparkSession, root: str) -> DataFrame:
     roster = read_table(spark, root, "hr_roster")
     flags = insider.insider_threat_flags(read_table(spark, root, "access_logs"), roster)

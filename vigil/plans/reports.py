@@ -185,3 +185,12 @@ def duplicate_dimension_keys(roster: DataFrame, profiles: DataFrame) -> DataFram
         )
 
     return keys(roster, "employee_id", "hr_roster").unionByName(keys(profiles, "account_id", "customer_profiles"))
+
+
+def department_scope_summary(violations: DataFrame) -> DataFrame:
+    """Per (department, system): out-of-scope accesses, bytes moved and distinct employees."""
+    return violations.groupBy("department", "system_accessed").agg(
+        F.count(F.lit(1)).alias("accesses"),
+        F.coalesce(F.sum("bytes_transferred"), F.lit(0)).cast("bigint").alias("bytes_total"),
+        F.count_distinct("employee_id").alias("employees"),
+    )
