@@ -279,6 +279,11 @@ def run_segment_channel_city_summary(spark: SparkSession, root: str) -> DataFram
     return customers.segment_channel_city_summary(customers.rfm_segments(*_ledger_profiles(spark, root)))
 
 
+def run_duplicate_ledger_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger rows delivered more than once, which recency-frequency counts include as repeats."""
+    return reports.duplicate_ledger_entries(read_table(spark, root, "ledger_entries"))
+
+
 def run_order_ledger_entries_by_time(spark: SparkSession, root: str) -> DataFrame:
     order = [F.col("timestamp").asc_nulls_last(), F.col("transaction_id").asc_nulls_last()]
     return _sorted_export(spark, read_table(spark, root, "ledger_entries"), "ledger_entries_by_time", order)
