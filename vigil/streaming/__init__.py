@@ -1,0 +1 @@
+"""Structured Streaming alerts and incremental maintenance of the analyses' outputs."""
