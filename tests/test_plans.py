@@ -2,7 +2,7 @@
 
 import pytest
 
-from vigil.plans import auth, insider
+from vigil.plans import auth, customers, insider
 from vigil.sources import Tables
 
 
@@ -27,3 +27,12 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_dir):
     assert "PushedFilters: [IsNotNull(login_status), EqualTo(login_status,Failed)" in text or \
         "EqualTo(login_status,Failed)" in text
     assert "ReadSchema: struct<ip_address:string,login_status:string>" in text
+
+
+def test_segment_plan_broadcasts_only_one_row_scalars(spark, data_dir):
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    text = plan(customers.rfm_segments(t.ledger_entries, t.customer_profiles))
+    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+    assert "CartesianProduct" not in text
+    # The p75 cut-off reaches the account rows as a one-row broadcast.
+    assert "BroadcastNestedLoopJoin" in text
