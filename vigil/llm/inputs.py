@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable, Iterator
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +18,21 @@ def read_corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def map_batches(
+    rows: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``rows.mapInArrow``, with this package importable in the workers of a machine that the driver runs on.
+
+    Workers elsewhere need it installed or sent along (``--py-files``).
+    """
+    paths = rows.sparkSession.sparkContext.environment
+    here = str(Path(__file__).resolve().parents[2])
+    known = [path for path in paths.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if here not in known:
+        paths["PYTHONPATH"] = os.pathsep.join([*known, here])
+    return rows.mapInArrow(convert, schema)
+
+
 def is_held_out(doc_id: Column) -> Column:
     """True for the third of the ids that no model may learn from; a NULL id is not held out."""
     fold = F.crc32(doc_id.cast("string").cast("binary")) % FOLDS
