@@ -18,18 +18,23 @@ def read_corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def map_batches(
-    rows: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
-) -> DataFrame:
-    """``rows.mapInArrow``, with this package importable in the workers of a machine that the driver runs on.
+def let_workers_import(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the machine that the driver runs on.
 
     Workers elsewhere need it installed or sent along (``--py-files``).
     """
-    paths = rows.sparkSession.sparkContext.environment
+    paths = spark.sparkContext.environment
     here = str(Path(__file__).resolve().parents[2])
     known = [path for path in paths.get("PYTHONPATH", "").split(os.pathsep) if path]
     if here not in known:
         paths["PYTHONPATH"] = os.pathsep.join([*known, here])
+
+
+def map_batches(
+    rows: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``rows.mapInArrow`` for functions of this package."""
+    let_workers_import(rows.sparkSession)
     return rows.mapInArrow(convert, schema)
 
 
