@@ -33,15 +33,19 @@ from vigil.llm.shingles import SHINGLE_WORDS, in_pieces, words_of
 LEAST_PERCENT = 80
 BLOCKS = 4
 RADIUS = 15
-ITEMS_AT_ONCE = 100_000
+ITEMS_AT_ONCE = 5_000
+#: Shingles of a text whose fingerprints are made together.
+STRETCH = 16_384
 #: All 16-bit differences of three bits at most.
 NEAR = np.array([sum(1 << b for b in bits) for n in range(RADIUS // BLOCKS + 1) for bits in combinations(range(16), n)], "uint16")
 
 
-def fingerprint(shingles: np.ndarray) -> np.uint64:
-    """The bits that are set in more than half of the shingle hashes."""
+def fingerprints(shingles: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each window the bits that are set in more than half of its shingle hashes."""
     bits = np.unpackbits(shingles.view("uint8").reshape(-1, 8), axis=1)
-    return np.packbits(2 * bits.sum(axis=0, dtype="int64") > len(shingles)).view("uint64")[0]
+    sums = np.zeros((len(shingles) + 1, 64), "int32")
+    np.cumsum(bits, axis=0, out=sums[1:])
+    return np.packbits(2 * (sums[starts + sizes] - sums[starts]) > sizes[:, None], axis=1).view("uint64")[:, 0]
 
 
 def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -52,7 +56,7 @@ def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 class ItemIndex:
-    """Benchmark items with a sorted list of fingerprint values for each block."""
+    """Benchmark items, listed for each block under every value near to that of their fingerprint."""
 
     def __init__(self, ids: list, texts: pa.Array):
         hashes, ends = words_of(texts).shingles()
@@ -64,19 +68,25 @@ class ItemIndex:
         self.known = np.unique(hashes)
         self.seen = np.zeros(1 << 20, bool)  # which low hash bits occur, to pass over most shingles quickly
         self.seen[self.known & np.uint64(self.seen.size - 1)] = True
-        self.prints = np.array([fingerprint(own) for own in self.shingles], "uint64")
-        parts = self.prints.view("uint16").reshape(-1, BLOCKS)
-        self.order = [np.argsort(part, kind="stable") for part in parts.T]
-        self.values = [part[order] for part, order in zip(parts.T, self.order, strict=True)]
-
-    def near(self, mark: np.uint64) -> np.ndarray:
-        """All items whose fingerprints differ from ``mark`` in ``RADIUS`` bits at most."""
-        found = []
-        for value, order, values in zip(np.array([mark]).view("uint16"), self.order, self.values, strict=True):
-            low, high = (np.searchsorted(values, value ^ NEAR, side) for side in ("left", "right"))
-            found += [order[a:b] for a, b in zip(low[high > low], high[high > low], strict=True)]
-        items = np.unique(np.concatenate(found)) if found else np.zeros(0, int)
-        return items[np.bitwise_count(self.prints[items] ^ mark) <= RADIUS]
+        whole = (fingerprints(own, np.zeros(1, int), np.array([len(own)])) for own in self.shingles)
+        self.prints = np.concatenate([np.zeros(0, "uint64"), *whole])
+        self.listed = []
+        for part in self.prints.view("uint16").reshape(-1, BLOCKS).T:
+            values = (part[:, None] ^ NEAR).ravel()
+            order = np.argsort(values, kind="stable")
+            self.listed.append((order // len(NEAR), np.searchsorted(values[order], np.arange((1 << 16) + 1))))
+
+    def near(self, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a mark and an item whose fingerprint differs from it in ``RADIUS`` bits at most, as positions."""
+        pairs = []
+        for values, (items, ends) in zip(marks.view("uint16").reshape(-1, BLOCKS).T, self.listed, strict=True):
+            first = ends[values]
+            counts = ends[values.astype(int) + 1] - first
+            mark = np.repeat(np.arange(len(marks)), counts)
+            item = items[np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(len(mark))]
+            kept = np.bitwise_count(self.prints[item] ^ marks[mark]) <= RADIUS
+            pairs.append(mark[kept] * len(self.ids) + item[kept])
+        return np.divmod(np.unique(np.concatenate(pairs)), len(self.ids))
 
     def hits(self, hashes: np.ndarray) -> np.ndarray:
         """Whether each shingle occurs in some item."""
@@ -87,20 +97,23 @@ class ItemIndex:
 
     def matches(self, shingles: np.ndarray, hits: np.ndarray) -> dict[int, tuple[float, int]]:
         """The best similarity and its first word for every item that the text repeats."""
-        best: dict[int, tuple[float, int]] = {}
         before = np.r_[0, np.cumsum(hits)]
-        looked_up: dict[bytes, list[tuple[int, float]]] = {}
+        windows = []
         for size in np.unique(self.sizes[self.sizes <= len(shingles)]).tolist():
-            common = before[size:] - before[:-size]
-            for start in np.flatnonzero(100 * common >= LEAST_PERCENT * size).tolist():
-                window = shingles[start:start + size]
-                key = window.tobytes()
-                if key not in looked_up:
-                    items = (i for i in self.near(fingerprint(window)).tolist() if self.sizes[i] == size)
-                    looked_up[key] = [(i, weighted_similarity(window, self.shingles[i])) for i in items]
-                for item, similarity in looked_up[key]:
+            starts = np.flatnonzero(100 * (before[size:] - before[:-size]) >= LEAST_PERCENT * size)
+            windows.append(np.stack([starts, np.full(len(starts), size)]))
+        starts, sizes = np.concatenate([np.zeros((2, 0), int), *windows], axis=1)
+        best: dict[int, tuple[float, int]] = {}
+        for stretch in np.unique(starts // STRETCH).tolist():
+            own = np.flatnonzero(starts // STRETCH == stretch)
+            part = shingles[stretch * STRETCH:(stretch + 1) * STRETCH + int(sizes[own].max())]
+            marks, items = self.near(fingerprints(part, starts[own] - stretch * STRETCH, sizes[own]))
+            fits = self.sizes[items] == sizes[own][marks]
+            for at, item in zip(own[marks[fits]].tolist(), items[fits].tolist(), strict=True):
+                if best.get(item, (0.0, 0))[0] < 1:
+                    similarity = weighted_similarity(shingles[starts[at]:starts[at] + sizes[at]], self.shingles[item])
                     if 100 * similarity >= LEAST_PERCENT - 1e-9 and similarity > best.get(item, (0.0, 0))[0]:
-                        best[item] = similarity, start
+                        best[item] = similarity, int(starts[at])
         return best
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, dict[int, tuple[float, int]]]]:
