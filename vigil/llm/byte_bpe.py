@@ -155,7 +155,9 @@ def encode_documents(documents: DataFrame, rank_file: str) -> DataFrame:
 def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
     """``encoded`` with the bytes of each row's ``token_ids`` in ``decoded``; NULL ids decode to nothing."""
     def convert(codec: ByteBpe, batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = (np.array(ids.as_py() or [], "<u4").tobytes() for ids in batch.column("token_ids"))
+        lists = batch.column("token_ids").fill_null([])
+        ids, ends = lists.values.to_numpy(zero_copy_only=False).astype("<u4"), lists.offsets.to_pylist()
+        rows = (ids[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True))
         return _batch_with(batch, decoded=pa.array([codec.decode(ids) for ids in rows], pa.binary()))
 
     return _mapped(encoded, rank_file, _schema_with(encoded, decoded="binary"), convert)

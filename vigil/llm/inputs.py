@@ -38,6 +38,11 @@ def map_batches(
     return rows.mapInArrow(convert, schema)
 
 
+def broadcast_if_few(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """``rows`` of a few short columns, marked for a broadcast join if there are ``most`` of them at most."""
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def is_held_out(doc_id: Column) -> Column:
     """True for the third of the ids that no model may learn from; a NULL id is not held out."""
     fold = F.crc32(doc_id.cast("string").cast("binary")) % FOLDS

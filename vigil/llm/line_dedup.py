@@ -23,18 +23,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm.inputs import read_corpus_table
+from vigil.llm.inputs import broadcast_if_few, read_corpus_table
 from vigil.llm.statistics import WHITESPACE, let, words_of
 from vigil.session import shared_root
 
 PRIME = 2**31 - 1
-#: Rows of hashes that may be broadcast; more are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
-
-
-def _sized(rows: DataFrame) -> DataFrame:
-    """``rows``, marked for broadcasting if they are few."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
 def _lines(documents: DataFrame, min_words: int) -> DataFrame:
@@ -65,7 +58,7 @@ def _with_shared_half(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     shared = halves.groupBy("half").agg(F.min("h").alias("least"), F.max("h").alias("most")).where("least != most")
     found = halves.join(shared.select("half"), "half", "left_semi").select("h").distinct().checkpoint()
     chosen = firsts.join(found, "h", "left_semi").checkpoint()
-    return lines.join(_sized(chosen.select("h", F.col("first").alias("at"))), ["h", "at"]).dropDuplicates(["h"])
+    return lines.join(broadcast_if_few(chosen.select("h", F.col("first").alias("at"))), ["h", "at"]).dropDuplicates(["h"])
 
 
 def _variant_keys(words: Column) -> Column:
@@ -144,7 +137,7 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = 3) -> DataFrame
     counted = lines.groupBy("h").agg(F.min("at").alias("first"), F.count("*").alias("uses")).checkpoint()
     near = _near_repeats(_with_shared_half(lines, counted.select("h", "first")).checkpoint()).withColumn("near", F.lit(True))
     repeated = counted.join(near, "h", "left").where("uses > 1 OR near").select("h", "first", "near").checkpoint()
-    gone = lines.select("h", "at").join(_sized(repeated), "h").where("near OR at != first")
+    gone = lines.select("h", "at").join(broadcast_if_few(repeated), "h").where("near OR at != first")
     numbers = gone.groupBy("at.doc_id", "at.version").agg(F.collect_set("at.n").alias("_gone")).select(
         F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "_gone"
     )

@@ -25,7 +25,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm.inputs import bounded_sample, is_held_out, one_label_per_document, read_corpus_table
+from vigil.llm.inputs import bounded_sample, broadcast_if_few, is_held_out, one_label_per_document, read_corpus_table
 from vigil.llm.statistics import text_statistics
 from vigil.session import shared_root
 
@@ -122,9 +122,19 @@ def fit_rule_ensemble(
 
 
 def document_features(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and the columns of ``FEATURES`` for each row."""
-    measured = documents.select("doc_id", F.inline(F.array(text_statistics(F.col("text")))))
-    return measured.select("doc_id", *(F.expr(text).cast("double").alias(name) for name, text in FEATURES.items()))
+    """``doc_id``, a hash of the text as ``version`` and the columns of ``FEATURES`` for each row."""
+    version = F.xxhash64("text").alias("version")
+    measured = documents.select("doc_id", version, F.inline(F.array(text_statistics(F.col("text")))))
+    return measured.select("doc_id", "version", *(F.expr(text).cast("double").alias(name) for name, text in FEATURES.items()))
+
+
+def _scored(documents: DataFrame, labels: DataFrame, max_training_rows: int) -> DataFrame:
+    shared_root(documents.sparkSession)
+    measured = document_features(documents).checkpoint()
+    known = one_label_per_document(labels, "quality").where(~is_held_out(F.col("doc_id")))
+    training = bounded_sample(measured.join(known, "doc_id"), "doc_id", max_training_rows)
+    ensemble = fit_rule_ensemble(training, list(FEATURES))
+    return measured.select("doc_id", "version", ensemble.score().alias("score"))
 
 
 def score_quality(documents: DataFrame, labels: DataFrame, max_training_rows: int = 50_000) -> DataFrame:
@@ -134,14 +144,20 @@ def score_quality(documents: DataFrame, labels: DataFrame, max_training_rows: in
     document is measured and scored.  Returns ``doc_id, held_out, score, predicted``, one
     row for each input row.
     """
-    shared_root(documents.sparkSession)
-    measured = document_features(documents).checkpoint()
-    known = one_label_per_document(labels, "quality").where(~is_held_out(F.col("doc_id")))
-    training = bounded_sample(measured.join(known, "doc_id"), "doc_id", max_training_rows)
-    ensemble = fit_rule_ensemble(training, list(FEATURES))
-    return measured.select(
-        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), ensemble.score().alias("score"),
-    ).withColumn("predicted", (F.col("score") >= ACCEPT_SCORE).cast("int"))
+    return _scored(documents, labels, max_training_rows).select(
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= ACCEPT_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def without_rejected(documents: DataFrame, labels: DataFrame, max_training_rows: int = 50_000) -> DataFrame:
+    """``documents``, with all their columns, less those that the classifier rejects."""
+    scores = _scored(documents, labels, max_training_rows)
+    rejected = scores.where(F.col("score") < ACCEPT_SCORE).select(
+        F.col("doc_id").alias("_id"), F.col("version").alias("_version")
+    ).distinct().checkpoint()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version"))
+    return documents.join(broadcast_if_few(rejected), same, "left_anti")
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:

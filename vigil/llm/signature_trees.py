@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm.inputs import let_workers_import, map_batches, read_corpus_table
+from vigil.llm.inputs import broadcast_if_few, let_workers_import, map_batches, read_corpus_table
 from vigil.llm.shingles import in_pieces, mix, words_of
 from vigil.operators.components import connected_components
 from vigil.session import shared_root
@@ -41,8 +41,6 @@ HASHES_PER_KEY = 6
 #: Shingles in one part of a candidate group.
 PART_SHINGLES = 3_000_000
 FANOUT = 16
-#: Ids of documents that may be broadcast; more are joined by a shuffle.
-BROADCAST_IDS = 2_000_000
 
 _random = np.random.default_rng(5)
 HASH_FACTORS = _random.integers(1, 2**63, MIN_HASHES, "uint64") * np.uint64(2) + np.uint64(1)
@@ -208,8 +206,7 @@ def _links(rows: DataFrame, *by: str) -> DataFrame:
 def _grouped_sets(documents: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
     """``set_id, group, n_shingles, shingles`` for every set in a group, read again from one document of each."""
     chosen = sets.join(groups, "set_id").select("doc_id", "set_id", "group").checkpoint()
-    few = chosen.count() <= BROADCAST_IDS
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen) if few else chosen, "doc_id")
+    texts = documents.select("doc_id", "text").join(broadcast_if_few(chosen), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches):
@@ -283,6 +280,12 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     )
 
 
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """``documents``, with all their columns, less those that are linked to a document with a smaller ``doc_id``."""
+    repeats = near_duplicate_components(documents).where("component_id < doc_id").select("doc_id").distinct().checkpoint()
+    return documents.join(broadcast_if_few(repeats), "doc_id", "left_anti").select(documents.columns)
+
+
 def document_components(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate component of each row of the ``documents`` table."""
     return near_duplicate_components(read_corpus_table(spark, root, "documents"))
