@@ -1,9 +1,9 @@
 """Join helpers for fact tables with NULL or hot keys.
 
 In a shuffle join every row with a NULL key hashes to the same partition, and a hot
-key does too.  ``left_join_on_key`` keeps NULL-key rows out of the join entirely
-(they cannot match anything) and leaves hot keys to adaptive execution, which either
-broadcasts a small right side after measuring it or splits the skewed partition.
+key does too.  ``left_join_on_key`` leaves both to adaptive execution, which either
+broadcasts a small right side after measuring it or splits the skewed partition, and so
+reads the facts once.
 """
 
 from __future__ import annotations
@@ -19,12 +19,7 @@ def left_join_on_key(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     A key on ``k`` rows of ``dim`` repeats the fact row ``k`` times.
     """
     dim_cols = [c for c in dim.columns if c != key]
-    matched = facts.where(F.col(key).isNotNull()).join(dim.where(F.col(key).isNotNull()), key, "left")
-    unmatched = facts.where(F.col(key).isNull())
-    for c in dim_cols:
-        unmatched = unmatched.withColumn(c, F.lit(None).cast(dim.schema[c].dataType))
-    cols = facts.columns + dim_cols
-    return matched.select(*cols).unionByName(unmatched.select(*cols))
+    return facts.join(dim.where(F.col(key).isNotNull()), key, "left").select(*facts.columns, *dim_cols)
 
 
 def mark_membership(facts: DataFrame, keys: DataFrame, key: str, flag: str,

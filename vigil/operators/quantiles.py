@@ -1,233 +1,105 @@
 """Exact and approximate group quantiles that hold no group in one task.
 
-``F.percentile`` / ``F.median`` keep every distinct value of a group in one hash map
-and merge a group's maps in a single task.  One employee or one global cut-off over
-billions of rows would then sit in one executor's memory.  ``exact_group_quantile``
-instead finds the two order statistics around position ``q * (n - 1)`` by radix
-selection:
-
-Groups of at most ``max_in_memory`` values (the common case) are sorted inside one
-task each, which bounds memory per group.  Larger groups use radix selection:
-
-1. per group: ``n`` (sum of weights), min and max;
-2. per pass: split the group's current value window into at most ``2**bits``
-   buckets by ``(v - lo) >> shift``, count per (group, bucket) with map-side partial
-   aggregation, and keep the bucket holding the wanted rank.  A bucket table has a
-   fixed bound per group, so the cumulative-count window over it is small;
-3. after ``ceil(64 / bits) + 1`` passes every window has shrunk to one value.
-
-Rows of a hot group are spread over all scan tasks, and only bounded bucket tables
-are shuffled.  Values must be integral (``LongType``); callers scale fixed-point
-values (cents) or use the doubled-deviation trick for MAD.  The result is linear
-interpolation between the two order statistics, as in pandas, DuckDB
-``quantile_cont`` and Spark ``percentile``.
+``F.percentile`` / ``F.median`` keep every distinct value of a group in one hash map and
+merge a group's maps in a single task.  One employee or one global cut-off over billions
+of rows would then sit in one executor's memory.  ``exact_group_quantile`` finds the two
+order statistics around position ``q * (n - 1)`` in two steps instead, whatever the size
+of a group:
+
+1. equal values are counted, and the counts are summed per group and bucket of
+   ``2 ** BUCKET_BITS`` neighbouring values.  Running sums over this small table tell which
+   bucket holds the wanted positions (two buckets at most);
+2. running sums over the values of those buckets alone give the order statistics.
+
+Values are shuffled by group and value or by group and bucket, never by group alone, so a
+hot group is spread over many tasks.  Values must be integral (``LongType``); callers scale
+fixed-point values (cents) or use the doubled-deviation trick for MAD.  The result is linear
+interpolation between the two order statistics, as in pandas, DuckDB ``quantile_cont`` and
+Spark ``percentile``.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.session import shared_root
 
+BUCKET_BITS = 20
 
-def _bit_length(x: Column) -> Column:
-    """Number of bits of a positive long (an upper estimate near powers of two is harmless)."""
-    return F.when(x <= 0, F.lit(0)).otherwise(F.floor(F.log2(x.cast("double"))).cast("int") + 1)
 
-
-MAX_IN_MEMORY = 250_000
+def _counted(df: DataFrame, keys: Sequence[str], value: str, weight: str | None) -> DataFrame:
+    """``keys, _b, _v, _w``: values with their bucket and multiplicity; NULL keys and values are left out."""
+    rows = df.dropna(subset=[*keys, value]).select(
+        *keys, F.col(value).cast("long").alias("_v"), (F.col(weight) if weight else F.lit(1)).cast("long").alias("_w")
+    )
+    if not weight:
+        shared_root(df.sparkSession)
+        rows = rows.groupBy(*keys, "_v").agg(F.sum("_w").alias("_w")).checkpoint()
+    return rows.where("_w > 0").withColumn("_b", F.shiftright("_v", BUCKET_BITS))
+
+
+def _order_statistics(counted: DataFrame, keys: Sequence[str], q: float) -> DataFrame:
+    """``keys, n, q_lo, q_hi`` per group."""
+    group = Window.partitionBy(*keys)
+    upto = Window.unboundedPreceding, Window.currentRow
+    position = F.lit(q) * (F.col("n") - 1).cast("double")
+    buckets = (
+        counted.groupBy(*keys, "_b").agg(F.sum("_w").alias("_c"))
+        .select(*keys, "_b", F.sum("_c").over(group.orderBy("_b").rowsBetween(*upto)).alias("_end"), "_c",
+                F.sum("_c").over(group).alias("n"))
+        .select(*keys, "_b", "n", "_end", (F.col("_end") - F.col("_c")).alias("_start"),
+                F.floor(position).alias("_k_lo"), F.ceil(position).alias("_k_hi"))
+        .where("_start <= _k_hi AND _k_lo < _end").drop("_end")
+    )
+    by_value = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(*upto)
+    ranked = counted.join(buckets, [*keys, "_b"]).withColumn("_end", F.col("_start") + F.sum("_w").over(by_value))
+    return ranked.groupBy(*keys).agg(
+        F.max("n").alias("n"),
+        F.min(F.when(F.col("_end") > F.col("_k_lo"), F.col("_v"))).alias("q_lo"),
+        F.min(F.when(F.col("_end") > F.col("_k_hi"), F.col("_v"))).alias("q_hi"),
+    )
 
 
 def exact_group_quantile(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    q: float,
-    weight: str | None = None,
-    bits: int = 20,
-    max_in_memory: int = MAX_IN_MEMORY,
-    all_small: bool | None = None,
+    df: DataFrame, keys: Sequence[str], value: str, q: float, weight: str | None = None
 ) -> DataFrame:
     """Exact linearly interpolated ``q`` quantile of ``value`` per group of ``keys``.
 
     ``df`` may be pre-aggregated: ``weight`` names a column of row multiplicities.
-    NULL values are skipped; groups with no non-null value are absent.
+    NULL keys and values are skipped; groups with no non-null value are absent.
     Returns ``keys + [n, q_lo, q_hi, quantile]`` where ``q_lo``/``q_hi`` are the order
     statistics at ``floor``/``ceil`` of ``q * (n - 1)`` (0-based).
-
-    Groups of at most ``max_in_memory`` values are sorted within one task (memory
-    per group is bounded by that size).  Larger groups go through radix selection:
-    their per-group state (one small row per group) is checkpointed to the shared
-    checkpoint folder after every pass, and passes stop once every group is
-    resolved, so a value range of ``r`` bits costs about ``r / bits`` passes.
-    ``all_small`` skips the size check when the caller already knows the answer.
     """
     if not 0.0 <= q <= 1.0:
         raise ValueError("q must lie in [0, 1]")
-    keys = list(keys)
-    single_group = not keys
-    if single_group:
-        df, keys = df.withColumn("_g", F.lit(0)), ["_g"]
-    w_expr = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    v = (
-        df.where(F.col(value).isNotNull())
-        .select(*keys, F.col(value).cast("long").alias("_v"), w_expr.alias("_w"))
-        .where(F.col("_w") > 0)
-    )
-    pos = F.lit(q) * (F.col("n") - 1).cast("double")
-    ranks = [F.floor(pos).cast("long").alias("_k_lo"), F.ceil(pos).cast("long").alias("_k_hi")]
-
-    if all_small is None:
-        all_small = not has_large_groups(v, keys, "_w", max_in_memory)
-    if all_small:
-        result = _in_memory(v, keys, ranks)
-    else:
-        shared_root(df.sparkSession)
-        sizes = v.groupBy(*keys).agg(F.sum("_w").alias("n"))
-        small_keys = sizes.where(F.col("n") <= max_in_memory).select(*keys)
-        large_keys = sizes.where(F.col("n") > max_in_memory).select(*keys)
-        small = _in_memory(_with_groups(v, small_keys, keys, single_group), keys, ranks)
-        large = _radix(_with_groups(v, large_keys, keys, single_group), keys, ranks, bits, single_group)
-        result = small.unionByName(large)
-
-    frac = pos - F.col("_k_lo").cast("double")
-    return result.select(
-        *([] if single_group else keys),
-        "n",
-        "q_lo",
-        "q_hi",
-        (F.col("q_lo").cast("double") + frac * (F.col("q_hi") - F.col("q_lo")).cast("double")).alias("quantile"),
-    )
-
-
-def has_large_groups(v: DataFrame, keys: Sequence[str], weight: str | None, max_in_memory: int) -> bool:
-    """Whether any group holds more than ``max_in_memory`` values (one aggregation, one row fetched)."""
-    w = F.col(weight) if weight else F.lit(1)
-    keys = list(keys)
-    sizes = v.groupBy(*keys).agg(F.sum(w).alias("_n")) if keys else v.agg(F.sum(w).alias("_n"))
-    return not sizes.where(F.col("_n") > max_in_memory).isEmpty()
-
-
-def _in_memory(v: DataFrame, keys: list[str], ranks) -> DataFrame:
-    """Order statistics of groups known to be small: each group's values sorted in one task."""
-    values = F.flatten(F.collect_list(F.array_repeat(F.col("_v"), F.col("_w").cast("int"))))
-    sorted_groups = v.groupBy(*keys).agg(F.sum("_w").alias("n"), F.sort_array(values).alias("_sorted"))
-    return sorted_groups.select(*keys, "n", *ranks, "_sorted").select(
-        *keys,
-        "n",
-        "_k_lo",
-        F.element_at("_sorted", (F.col("_k_lo") + 1).cast("int")).alias("q_lo"),
-        F.element_at("_sorted", (F.col("_k_hi") + 1).cast("int")).alias("q_hi"),
-    )
+    by = list(keys) or ["_g"]
+    found = _order_statistics(_counted(df if keys else df.withColumn("_g", F.lit(0)), by, value, weight), by, q)
+    position = F.lit(q) * (F.col("n") - 1).cast("double")
+    between = (position - F.floor(position)) * (F.col("q_hi") - F.col("q_lo")).cast("double")
+    return found.select(*keys, "n", "q_lo", "q_hi", (F.col("q_lo").cast("double") + between).alias("quantile"))
 
 
-def _radix(v: DataFrame, keys: list[str], ranks, bits: int, single_group: bool) -> DataFrame:
-    """Order statistics of large groups by checkpointed radix-selection passes."""
-    state = (
-        v.groupBy(*keys)
-        .agg(F.sum("_w").alias("n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-        .select(*keys, "n", *ranks, "_lo", "_hi", F.lit(0).cast("long").alias("_below"))
-        .withColumn("q_lo", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")))
-        .withColumn("q_hi", F.col("q_lo"))
-        .checkpoint(eager=True)
-    )
-    for _ in range(math.ceil(64 / bits) + 1):
-        if state.where(F.col("q_lo").isNull()).isEmpty():
-            break
-        state = _refine(v, state, keys, bits, single_group).checkpoint(eager=True)
-    return state.select(*keys, "n", "_k_lo", "q_lo", "q_hi")
-
-
-def _with_groups(big: DataFrame, groups: DataFrame, keys: list[str], single_group: bool) -> DataFrame:
-    """Attach per-group columns; a single group's one-row table is broadcast."""
-    return big.join(F.broadcast(groups) if single_group else groups, keys)
-
-
-def _refine(v: DataFrame, state: DataFrame, keys: list[str], bits: int, single_group: bool) -> DataFrame:
-    """One radix pass: narrow each unresolved group's window to one bucket."""
-    active = state.where(F.col("q_lo").isNull()).select(
-        *keys,
-        "_lo",
-        "_hi",
-        "_below",
-        "_k_lo",
-        "_k_hi",
-        F.greatest(F.lit(0), _bit_length(F.col("_hi") - F.col("_lo")) - F.lit(bits)).alias("_shift"),
-    )
-    hist = (
-        _with_groups(v, active.select(*keys, "_lo", "_hi", "_shift"), keys, single_group)
-        .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        .select(*keys, F.expr("shiftright(_v - _lo, _shift)").alias("_b"), "_v", "_w")
-        .groupBy(*keys, "_b")
-        .agg(F.sum("_w").alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"))
-    )
-    win = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = _with_groups(hist, active.select(*keys, "_below", "_k_lo", "_k_hi"), keys, single_group)
-    hist = hist.withColumn("_end", F.col("_below") + F.sum("_c").over(win)).withColumn(
-        "_start", F.col("_end") - F.col("_c")
-    )
-    bucket = F.struct("_bmin", "_bmax", "_start", "_b")
-    found = hist.groupBy(*keys).agg(
-        F.max(F.when((F.col("_start") <= F.col("_k_lo")) & (F.col("_k_lo") < F.col("_end")), bucket)).alias("_blo"),
-        F.max(F.when((F.col("_start") <= F.col("_k_hi")) & (F.col("_k_hi") < F.col("_end")), bucket)).alias("_bhi"),
-    )
-    same = F.col("_blo._b") == F.col("_bhi._b")
-    single = same & (F.col("_blo._bmin") == F.col("_blo._bmax"))
-    narrowed = found.select(
-        *keys,
-        F.when(single, F.col("_blo._bmin")).when(~same, F.col("_blo._bmax")).alias("_r_lo"),
-        F.when(single, F.col("_blo._bmin")).when(~same, F.col("_bhi._bmin")).alias("_r_hi"),
-        F.col("_blo._bmin").alias("_n_lo"),
-        F.col("_blo._bmax").alias("_n_hi"),
-        F.col("_blo._start").alias("_n_below"),
-    )
-    joined = state.join(narrowed, keys, "left")
-    unresolved = F.col("q_lo").isNull()
-    return joined.select(
-        *keys,
-        "n",
-        "_k_lo",
-        "_k_hi",
-        F.when(unresolved, F.col("_n_lo")).otherwise(F.col("_lo")).alias("_lo"),
-        F.when(unresolved, F.col("_n_hi")).otherwise(F.col("_hi")).alias("_hi"),
-        F.when(unresolved, F.col("_n_below")).otherwise(F.col("_below")).alias("_below"),
-        F.coalesce(F.col("q_lo"), F.col("_r_lo")).alias("q_lo"),
-        F.coalesce(F.col("q_hi"), F.col("_r_hi")).alias("q_hi"),
-    )
-
-
-def exact_group_median_mad(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    bits: int = 20,
-    max_in_memory: int = MAX_IN_MEMORY,
-) -> DataFrame:
+def exact_group_median_mad(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """Exact median and unscaled median absolute deviation of an integral column per group.
 
     Deviations from a median that may end in .5 stay integral by doubling:
-    ``|2v - (q_lo + q_hi)|``.  Both statistics run over the same groups, so group
-    sizes are checked once.  Returns ``keys + [median, mad]`` for groups with at
-    least one non-null value.
+    ``|2v - (q_lo + q_hi)|``.  Medians reach the values by group and bucket, which keeps
+    a hot group spread out.  Returns ``keys + [median, mad]`` for groups with at least one
+    non-null value.
     """
-    keys = list(keys)
-    rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("long").alias(value))
-    all_small = not has_large_groups(rows, keys, None, max_in_memory)
-    med = exact_group_quantile(rows, keys, value, 0.5, bits=bits, max_in_memory=max_in_memory, all_small=all_small)
-    # One small row per group, used twice below: materialize it so the rows are
-    # aggregated once.
     shared_root(df.sparkSession)
-    centre = med.select(
-        *keys, (F.col("q_lo") + F.col("q_hi")).alias("_two_m"), F.col("quantile").alias("median")
-    ).checkpoint(eager=True)
-    dev = rows.join(centre, keys).select(*keys, F.abs(F.col(value) * 2 - F.col("_two_m")).alias("_d2"))
-    mad = exact_group_quantile(dev, keys, "_d2", 0.5, bits=bits, max_in_memory=max_in_memory, all_small=all_small)
-    return centre.join(mad.select(*keys, (F.col("quantile") / 2.0).alias("mad")), keys, "left").select(
-        *keys, "median", "mad"
+    counted = _counted(df, keys, value, weight)
+    centre = _order_statistics(counted, keys, 0.5).select(*keys, (F.col("q_lo") + F.col("q_hi")).alias("_two_m")).checkpoint()
+    centres = counted.select(*keys, "_b").distinct().join(centre, list(keys))
+    away = counted.join(centres, [*keys, "_b"]).select(
+        *keys, F.abs(F.col("_v") * 2 - F.col("_two_m")).alias("_v"), "_w"
+    ).withColumn("_b", F.shiftright("_v", BUCKET_BITS))
+    spread = _order_statistics(away, keys, 0.5)
+    return centre.join(spread, list(keys)).select(
+        *keys, (F.col("_two_m") / 2.0).alias("median"), ((F.col("q_lo") + F.col("q_hi")) / 4.0).alias("mad")
     )
 
 

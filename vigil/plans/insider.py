@@ -36,6 +36,7 @@ from vigil.functions import (
 )
 from vigil.operators.joins import left_join_on_key
 from vigil.operators.quantiles import approx_group_quantile, exact_group_median_mad
+from vigil.session import shared_root
 
 TRANSFER_ACTIONS = ("Download", "Export")
 MIDNIGHT_EXFILTRATION = "Midnight Exfiltration"
@@ -66,7 +67,7 @@ def enrich_access_logs(access: DataFrame, roster: DataFrame) -> DataFrame:
     return joined.withColumn("hour_of_day", hour_of_day("timestamp")).select(*ENRICHED_COLUMNS)
 
 
-def _midnight_rule(min_bytes: float) -> F.Column:
+def _midnight_rule(min_bytes: int) -> F.Column:
     return (
         is_transfer()
         & is_true(F.col("bytes_transferred") > min_bytes)
@@ -74,7 +75,7 @@ def _midnight_rule(min_bytes: float) -> F.Column:
     )
 
 
-def off_hours_exfiltration(access: DataFrame, roster: DataFrame, min_bytes: float = 1e9) -> DataFrame:
+def off_hours_exfiltration(access: DataFrame, roster: DataFrame, min_bytes: int = 1_000_000_000) -> DataFrame:
     """Transfers over ``min_bytes`` made outside the employee's shift."""
     return (
         enrich_access_logs(access.where(transfer_filter() & (F.col("bytes_transferred") > min_bytes)), roster)
@@ -93,15 +94,19 @@ def _transfers(access: DataFrame) -> DataFrame:
 def transfer_baselines(access: DataFrame, approximate: bool = False, accuracy: int = 10_000) -> DataFrame:
     """Per employee with a transfer: count, median and unscaled MAD of bytes over all history.
 
-    ``approximate=True`` swaps the exact radix selection for Spark's bounded-size
+    ``approximate=True`` swaps the exact selection for Spark's bounded-size
     quantile sketch (rank error about ``1 / accuracy``) for both statistics.
     """
     transfers = _transfers(access)
-    counts = transfers.groupBy("employee_id").agg(F.count(F.lit(1)).alias("transfers"))
     if approximate:
+        counts = transfers.groupBy("employee_id").agg(F.count(F.lit(1)).alias("transfers"))
         stats = _approx_median_mad(transfers, accuracy)
     else:
-        stats = exact_group_median_mad(transfers, ["employee_id"], "bytes_transferred")
+        # One row per employee and size, from which all three statistics follow.
+        shared_root(access.sparkSession)
+        sizes = transfers.groupBy("employee_id", "bytes_transferred").agg(F.count(F.lit(1)).alias("uses")).checkpoint()
+        counts = sizes.groupBy("employee_id").agg(F.sum("uses").alias("transfers"))
+        stats = exact_group_median_mad(sizes, ["employee_id"], "bytes_transferred", weight="uses")
     return counts.join(stats, "employee_id", "left").select(
         "employee_id", "transfers", F.col("median").alias("median_bytes"), F.col("mad").alias("mad_bytes")
     )
@@ -140,8 +145,8 @@ def transfer_robust_scores(access: DataFrame, mad_fallback: float = 1e9) -> Data
 def _labelled(
     access: DataFrame,
     roster: DataFrame,
-    exfil_bytes: float,
-    leak_bytes: float,
+    exfil_bytes: int,
+    leak_bytes: int,
     z_threshold: float,
     mad_fallback: float,
     baselines: DataFrame | None,
@@ -149,29 +154,23 @@ def _labelled(
     """Enriched rows with ``flagged_threat`` and, for scored transfers, ``robust_z_score``."""
     if baselines is None:
         baselines = transfer_baselines(access)
-    scored_rule = is_transfer() & F.col("employee_id").isNotNull()
-    scored = _score(enrich_access_logs(_transfers(access), roster), baselines, mad_fallback)
+    scored = _score(enrich_access_logs(access, roster), baselines, mad_fallback).withColumn(
+        "robust_z_score", F.when(is_transfer(), F.col("robust_z_score"))
+    )
     midnight = _midnight_rule(exfil_bytes)
     leak = (F.col("bytes_transferred") > leak_bytes) & (F.col("robust_z_score") > z_threshold)
-    labelled = scored.select(
+    return scored.select(
         *ENRICHED_COLUMNS,
         first_label([(midnight, MIDNIGHT_EXFILTRATION), (leak, SLOW_LEAK)], NO_THREAT).alias("flagged_threat"),
         "robust_z_score",
     )
-    # Unscored rows are non-transfers or have no identity, hence no shift: never labelled.
-    rest = enrich_access_logs(access.where(~scored_rule), roster).select(
-        *ENRICHED_COLUMNS,
-        F.lit(NO_THREAT).alias("flagged_threat"),
-        F.lit(None).cast("double").alias("robust_z_score"),
-    )
-    return labelled.unionByName(rest)
 
 
 def insider_threat_flags(
     access: DataFrame,
     roster: DataFrame,
-    exfil_bytes: float = 1e9,
-    leak_bytes: float = 1e8,
+    exfil_bytes: int = 1_000_000_000,
+    leak_bytes: int = 100_000_000,
     z_threshold: float = 3.5,
     mad_fallback: float = 1e9,
     baselines: DataFrame | None = None,
@@ -189,8 +188,8 @@ def insider_threat_flags(
 def slow_leak_transfers(
     access: DataFrame,
     roster: DataFrame,
-    exfil_bytes: float = 1e9,
-    leak_bytes: float = 1e8,
+    exfil_bytes: int = 1_000_000_000,
+    leak_bytes: int = 100_000_000,
     z_threshold: float = 3.5,
     mad_fallback: float = 1e9,
     baselines: DataFrame | None = None,
