@@ -1,9 +1,10 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from vigil.sources.files import ingest_csv, read_csv_typed, write_csv
+from vigil.sources.files import ingest_csv, read_csv_typed, read_text, write_csv, write_text_atomically
 from vigil.sources.schemas import AUTH_LOGS, LEDGER_ENTRIES
 
 
@@ -39,3 +40,45 @@ def test_ingest_quarantines_bad_lines(spark):
     assert sorted(r["transaction_id"] for r in good.collect()) == ["t1", "t2"]
     assert good.where(F.col("transaction_id") == "t2").first()["transaction_type"] is None
     assert bad.count() == 4
+
+
+def _ingest_text(spark, text, schema):
+    folder = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
+    with open(f"{folder}/part.csv", "w") as f:
+        f.write(text)
+    return ingest_csv(spark, folder, schema)
+
+
+def test_columns_are_found_by_header_name(spark):
+    # A made-up export with another column order and one column more.
+    good, bad = _ingest_text(spark, "account_id,transaction_id,note,amount_myr,timestamp,transaction_type\n"
+                             "A,t1,x,2.50,2025-01-01 08:00:00,Top-Up\n", LEDGER_ENTRIES)
+    row = good.first()
+    assert (row["transaction_id"], row["account_id"], str(row["amount_myr"])) == ("t1", "A", "2.50")
+    assert bad.isEmpty()
+
+
+def test_missing_column_is_an_error(spark):
+    with pytest.raises(ValueError, match="amount_myr"):
+        _ingest_text(spark, "account_id,transaction_id,timestamp,transaction_type\n", LEDGER_ENTRIES)
+
+
+def test_times_keep_their_wall_clock_and_numbers_are_strict(spark):
+    header = ",".join(AUTH_LOGS.fieldNames())
+    # Made-up logins: the first at an hour that New York skips in spring, the others with odd numbers.
+    lines = [f"{i},2025-03-09 02:30:00,2025-03-09 02:30:00,U,10.0.0.1,{x},1.0,,,,Failed" for i, x in enumerate(["1.5", "1.5d", " 2.5 "])]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        good, bad = _ingest_text(spark, "\n".join([header, *lines]), AUTH_LOGS)
+        assert [(r["login_id"], r["timestamp"]) for r in good.collect()] == [(0, dt.datetime(2025, 3, 9, 2, 30))]
+        assert [r["reason"] for r in bad.collect()] == ["bad value: latitude"] * 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_small_files_are_replaced_in_place(spark):
+    path = f"{tempfile.mkdtemp(prefix='text-', dir='/tmp')}/CURRENT"
+    for text in ("one", "two"):
+        write_text_atomically(spark, path, text)
+        assert read_text(spark, path) == text

@@ -74,7 +74,4 @@ def shared_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job under the shared root."""
     root = shared_root(spark)
-    path = f"{root}/vigil/{name}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root}/vigil/{name}/{uuid.uuid4().hex}"

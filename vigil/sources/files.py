@@ -43,8 +43,8 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def _unmark_empty(df: DataFrame, schema: T.StructType) -> DataFrame:
     cols = [
-        F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        F.when(F.col(f"`{f.name}`") == EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
         for f in schema.fields
     ]
     return df.select(*cols, *[c for c in df.columns if c not in schema.fieldNames()])
@@ -67,14 +67,14 @@ def _valid(field: T.StructField) -> tuple[F.Column, F.Column]:
         ok = raw.rlike(r"^[+-]?[0-9]+$")
         typed = F.when(ok, raw.try_cast(dtype))
     elif isinstance(dtype, T.DoubleType):
-        typed = raw.try_cast(dtype)
-        ok = typed.isNotNull()
+        ok = raw.rlike(r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)$")
+        typed = F.when(ok, raw.try_cast(dtype))
     elif isinstance(dtype, T.DecimalType):
         ok = raw.rlike(rf"^[+-]?[0-9]+(\.[0-9]{{1,{dtype.scale}}})?$")
         typed = F.when(ok, raw.try_cast(dtype))
     elif isinstance(dtype, T.TimestampNTZType):
         ok = raw.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$")
-        typed = F.when(ok, F.try_to_timestamp(raw, F.lit(TIMESTAMP_READ_FORMAT)).cast("timestamp_ntz"))
+        typed = F.when(ok, raw.try_cast(dtype))
     elif isinstance(dtype, T.DateType):
         ok = raw.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
         typed = F.when(ok, F.try_to_date(raw, F.lit("yyyy-MM-dd")))
@@ -99,13 +99,19 @@ def ingest_csv(
     format).  A line with the wrong number of fields, or any field that does not
     parse, goes to the quarantine with its text (``raw_line``) and a ``reason``.
     ``nan_to_null`` names double columns whose NaN becomes NULL.
+
+    Columns are found by the names in the header, in any order; other columns are ignored.
+    A missing column, or a file whose header differs from that of the others, is an error.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]
-                               + [T.StructField(CORRUPT, T.StringType())])
     opts = dict(CSV_OPTIONS, multiLine="true", mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT,
-                emptyValue=EMPTY_MARK)
+                emptyValue=EMPTY_MARK, enforceSchema="false")
     opts.pop("timestampNTZFormat")
-    raw = spark.read.schema(text_schema).options(**opts).csv(path if isinstance(path, str) else list(path))
+    paths = path if isinstance(path, str) else list(path)
+    header = spark.read.options(**opts).csv(paths).columns or schema.fieldNames()
+    if missing := set(schema.fieldNames()) - set(header):
+        raise ValueError(f"columns missing from the header of {path}: {sorted(missing)}")
+    text_schema = T.StructType([T.StructField(name, T.StringType()) for name in [*header, CORRUPT]])
+    raw = spark.read.schema(text_schema).options(**opts).csv(paths)
     raw = _unmark_empty(raw, text_schema)
 
     typed_cols, failures = [], []
@@ -120,7 +126,7 @@ def ingest_csv(
         *typed_cols,
         F.col(CORRUPT),
         bad_fields.alias("_bad"),
-        F.to_csv(F.struct(*[F.col(f.name) for f in schema.fields]), {"quote": '"', "escape": '"'}).alias("_text"),
+        F.to_csv(F.struct(*[F.col(f"`{name}`") for name in header]), {"quote": '"', "escape": '"'}).alias("_text"),
     )
     good = parsed.where(F.col(CORRUPT).isNull() & (F.col("_bad") == "")).select(*schema.fieldNames())
     quarantine = parsed.where(F.col(CORRUPT).isNotNull() | (F.col("_bad") != "")).select(
@@ -149,15 +155,21 @@ def _fs(spark: SparkSession, path: str):
 
 
 def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
-    """Replace a small text file by writing a sibling and renaming it into place."""
+    """Replace a small text file by writing a sibling and renaming it over the old one.
+
+    The rename overwrites, so at every moment either the old or the new text is readable.
+    """
     fs, target, jvm = _fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.makeQualified(target).toUri(), spark.sparkContext._jsc.hadoopConfiguration()
+    )
+    files.rename(fs.makeQualified(tmp), fs.makeQualified(target), options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
