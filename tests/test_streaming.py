@@ -14,7 +14,7 @@ def _same(a, b):
 
 def test_streams_resume_after_restart_and_take_late_lines(spark):
     # Made-up logins: bursts from two addresses and travelling users, arriving in three
-    # files, then a fourth file of lines that arrive days late.
+    # files, then a fourth file of lines that arrive a month late.
     rng = random.Random(9)
     rows = [login(i, at(seconds=rng.randrange(0, 600), days=rng.randrange(0, 3)), user=f"U{rng.randrange(5)}",
                   ip=rng.choice(["1.1.1.1", "2.2.2.2", "3.3.3.3"]), lat=rng.choice([3.1, 52.3]),
@@ -41,7 +41,7 @@ def test_streams_resume_after_restart_and_take_late_lines(spark):
 
     check(rows[:180])
     check(rows[:180])  # a restart with nothing new changes nothing
-    late = [login(1000 + i, at(seconds=rng.randrange(0, 600)), ip="1.1.1.1", status="Failed") for i in range(20)]
+    late = [login(1000 + i, at(seconds=rng.randrange(0, 300), days=-30), ip="1.1.1.1", status="Failed") for i in range(20)]
     auth_df(spark, rows[180:] + late).coalesce(1).write.parquet(f"{folder}/part=3")
     check(rows + late)
 

@@ -7,7 +7,6 @@ local-mode session without the setting gets a fresh scratch folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 

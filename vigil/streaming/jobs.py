@@ -19,8 +19,6 @@ from vigil.sources.schemas import ACCESS_LOGS, AUTH_LOGS, LEDGER_ENTRIES
 from vigil.streaming.login_state import IncrementalLoginFlags
 from vigil.streaming.state import BucketedRecompute, DateBatches
 
-MAX_LATENESS = "11 days"
-
 
 def arrival_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int = 1) -> DataFrame:
     """A stream over the Parquet files under ``folder`` (any depth), a few files per batch."""
@@ -54,49 +52,30 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
 
 # --- login stream ------------------------------------------------------------------
 
-def _epoch_ntz() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
-def _event_time(ts: str = "timestamp") -> Column:
-    """Zoned event time for watermarks: the naive wall clock read as UTC, whatever the session zone."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), F.col(ts)))
-
-
-def _naive(instant: Column) -> Column:
-    """Back from an event-time instant to the naive wall clock it came from."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch_ntz())
-
-
 def brute_force_window_alerts(spark: SparkSession, folder: str, root: str, threshold: int = 15,
-                              window: str = "5 minutes", lateness: str = MAX_LATENESS) -> DataFrame:
+                              window: str = "5 minutes") -> DataFrame:
     """Addresses with more than ``threshold`` failures in clock-aligned windows, from the login stream.
 
-    Window counts are updated as lines arrive (update mode); the watermark keeps
-    each window's state until no later line can reach it, so every line counts.
-    Updated windows above the threshold are appended per batch; the newest count
-    per (address, window) is the alert.
+    Every batch stores its own counts per address and window, and the alerts are taken from
+    their sums.  No state has to be given up, so a line counts however late it arrives.
     """
-    stream = arrival_stream(spark, folder, AUTH_LOGS)
-    counts = (
-        stream.where((F.col("login_status") == auth.FAILED) & F.col("ip_address").isNotNull()
-                     & F.col("timestamp").isNotNull())
-        .withColumn("_e", _event_time())
-        .withWatermark("_e", lateness)
-        .groupBy("ip_address", F.window("_e", window))
-        .agg(F.count(F.lit(1)).alias("failures"))
-        .where(F.col("failures") > threshold)
-        .select(
-            "ip_address",
-            _naive(F.col("window.start")).alias("window_start"),
-            _naive(F.col("window.end")).alias("window_end"),
-            "failures",
-        )
+    failed = arrival_stream(spark, folder, AUTH_LOGS).where(
+        (F.col("login_status") == auth.FAILED) & F.col("ip_address").isNotNull() & F.col("timestamp").isNotNull()
+    ).select("ip_address", "timestamp")
+    sink = f"{root}/counts"
+    store = _versioned_sink(sink)
+
+    def count_batch(lines: DataFrame, batch_id: int) -> None:
+        counts = lines.groupBy("ip_address", F.window("timestamp", window).alias("w")).agg(F.count(F.lit(1)).alias("failures"))
+        store(counts.select("ip_address", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                            "failures"), batch_id)
+
+    _run(failed.writeStream.foreachBatch(count_batch), f"{root}/checkpoint")
+    schema = "ip_address string, window_start timestamp_ntz, window_end timestamp_ntz, failures bigint"
+    counts = _read_or_empty(spark, sink, lambda: spark.read.schema(schema).parquet(sink), schema)
+    return counts.groupBy("ip_address", "window_start", "window_end").agg(F.sum("failures").alias("failures")).where(
+        F.col("failures") > threshold
     )
-    sink = f"{root}/alerts"
-    _run(counts.writeStream.outputMode("update").foreachBatch(_versioned_sink(sink)), f"{root}/checkpoint")
-    return _read_or_empty(spark, sink, lambda: latest_per_key(spark, sink, ["ip_address", "window_start"]),
-                          "ip_address string, window_start timestamp_ntz, window_end timestamp_ntz, failures bigint")
 
 
 def incremental_auth_flags(spark: SparkSession, folder: str, root: str, buckets: int = 8) -> IncrementalLoginFlags:
