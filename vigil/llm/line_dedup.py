@@ -32,29 +32,30 @@ PRIME = 2**31 - 1
 
 def _lines(documents: DataFrame, min_words: int) -> DataFrame:
     """``at`` (document and line number), ``line`` and its hash ``h`` for all lines with enough words."""
-    lines = documents.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("n", "raw"))
-    lines = lines.select(F.struct("doc_id", "version", "n").alias("at"), F.btrim("raw", F.lit(WHITESPACE)).alias("line"))
+    # The text is hashed before its lines are laid out, once per document and not once per line.
+    parts = documents.select("doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n").alias("parts"))
+    lines = parts.select("doc_id", "version", F.posexplode("parts").alias("n", "raw")).select(F.struct("doc_id", "version", "n").alias("at"), F.btrim("raw", F.lit(WHITESPACE)).alias("line"))
     enough = "^" + "[^ \\t\\n\\x0B\\f\\r]+[ \\t\\n\\x0B\\f\\r]+" * (min_words - 1) + "[^ \\t\\n\\x0B\\f\\r]"
     return lines.where(F.col("line").rlike(enough)).select("at", "line", F.xxhash64("line").alias("h"))
 
 
-def _half_keys(words: Column) -> Column:
-    """Hashes of the halves that a line shares with any line one word away, as the shorter and as the longer of both."""
-    def of(w: Column) -> Column:
-        n = F.size(w)
-        keys = []
-        for shorter in (n, n - 1):
-            first = F.floor(shorter / 2).cast("int")
-            keys.append(F.xxhash64(F.lit("first"), shorter, F.slice(w, F.lit(1), first)))
-            keys.append(F.xxhash64(F.lit("second"), shorter, F.slice(w, n - (shorter - first) + 1, shorter - first)))
-        return F.array_distinct(F.array(*keys))
-
-    return let(words, of)
+def _half_keys(lines: DataFrame) -> DataFrame:
+    """``h, half``: hashes of the halves that a line shares with any line one word away, as the shorter and as the longer of both."""
+    odd_space = F.col("line").rlike("[\\t\\x0B\\f\\r]|  ")
+    even = F.when(odd_space, F.regexp_replace("line", "[ \\t\\x0B\\f\\r]+", " ")).otherwise(F.col("line"))
+    n_words = F.octet_length("even") - F.octet_length(F.replace("even", F.lit(" "), F.lit(""))) + 1
+    keys = []
+    for shorter in ("n_words", "n_words - 1"):
+        first = f"cast(floor(({shorter}) / 2) AS int)"
+        keys.append(f"xxhash64('first', {shorter}, substring_index(even, ' ', {first}))")
+        keys.append(f"xxhash64('second', {shorter}, substring_index(even, ' ', {first} - ({shorter})))")
+    counted = lines.select("h", even.alias("even")).select("h", "even", n_words.alias("n_words"))
+    return counted.select("h", F.explode(F.expr(f"array({', '.join(keys)})")).alias("half"))
 
 
 def _with_shared_half(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """``at, h, line`` for the first occurrence of each line that shares a half with a different line."""
-    halves = lines.select("h", F.explode(_half_keys(words_of(F.col("line")))).alias("half"))
+    halves = _half_keys(lines)
     shared = halves.groupBy("half").agg(F.min("h").alias("least"), F.max("h").alias("most")).where("least != most")
     found = halves.join(shared.select("half"), "half", "left_semi").select("h").distinct().checkpoint()
     chosen = firsts.join(found, "h", "left_semi").checkpoint()
