@@ -63,3 +63,25 @@ def test_frozen_baselines_survive_restart(spark):
     later = history + [access(200 + i, dt.datetime(2024, 5, 1, 10, i), nbytes=900_000_000) for i in range(10)]
     again = streams.slow_leak_alerts(spark, folder, access_df(spark, later), root)
     assert [r["access_id"] for r in again.collect()] == [100]
+
+
+def test_insider_flags_follow_the_roster(spark):
+    from builders import access, access_df, employee, roster_df
+    from vigil.plans import insider
+
+    # Made-up bulk downloads at noon; shifts change between batches, and once without any new line.
+    rows = [access(i, at(minutes=i), employee=f"EMP-{i % 3}", nbytes=2_000_000_000) for i in range(9)]
+    folder = tempfile.mkdtemp(prefix="access-", dir="/tmp")
+    root = tempfile.mkdtemp(prefix="insider-", dir="/tmp")
+
+    def check(seen, shifts):
+        roster = roster_df(spark, [employee(f"EMP-{i}", start, 24) for i, start in enumerate(shifts)])
+        got = streams.maintained_insider_flags(spark, folder, lambda: roster, root, buckets=4)
+        assert _same(got, insider.insider_threat_flags(access_df(spark, seen), roster))
+        return {r["employee_id"] for r in got.where(F.col("flagged_threat") == insider.MIDNIGHT_EXFILTRATION).collect()}
+
+    access_df(spark, rows[:6]).coalesce(1).write.parquet(f"{folder}/part=0")
+    assert check(rows[:6], [9, 9, 9]) == set()
+    access_df(spark, rows[6:7]).coalesce(1).write.parquet(f"{folder}/part=1")
+    assert check(rows[:7], [9, 18, 9]) == {"EMP-1"}
+    assert check(rows[:7], [9, 9, 18]) == {"EMP-2"}

@@ -9,15 +9,17 @@ Each function runs its stream until the available input is consumed
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.plans import auth, customers, insider
 from vigil.operators.quantiles import exact_group_median_mad
-from vigil.sources.files import write_table
+from vigil.sources.files import read_text, write_table, write_text_atomically
 from vigil.sources.schemas import ACCESS_LOGS, AUTH_LOGS, LEDGER_ENTRIES
 from vigil.streaming.login_state import IncrementalLoginFlags
-from vigil.streaming.state import BucketedRecompute, DateBatches
+from vigil.streaming.state import BucketedRecompute, DateBatches, hash_bucket
 
 
 def arrival_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int = 1) -> DataFrame:
@@ -183,16 +185,47 @@ def _insider_bucket_key(df: DataFrame) -> Column:
 
 def maintained_insider_flags(spark: SparkSession, folder: str, roster_reader, root: str,
                              buckets: int = 32) -> DataFrame:
-    """Keep the flagged access table equal to the full analysis over lines received so far.
+    """Keep the flagged access table equal to the full analysis over lines received so far and the current roster.
 
-    Only employees with new lines have their baselines and labels recomputed; the
-    roster is read as it stands when each batch runs.
+    The buckets of employees with new lines are recomputed, and so are those of employees
+    whose roster rows changed since the last batch, also when no new line arrives.  The
+    roster that the labels rest on is kept as a copy, which a pointer file names only after
+    the labels are written, so a run that is stopped in between finds the change again.
     """
-    state = BucketedRecompute(
-        f"{root}/state", _insider_bucket_key,
-        lambda history: insider.insider_threat_flags(history, roster_reader()), buckets,
-    )
-    _run(arrival_stream(spark, folder, ACCESS_LOGS).writeStream.foreachBatch(state), f"{root}/checkpoint")
+    pointer = f"{root}/roster"
+    columns = ["employee_id", *insider.ROSTER_CONTEXT]
+
+    def state_with(roster_copy: str) -> BucketedRecompute:
+        return BucketedRecompute(
+            f"{root}/state", _insider_bucket_key,
+            lambda history: insider.insider_threat_flags(history, spark.read.parquet(roster_copy)), buckets,
+        )
+
+    def copy_roster() -> tuple[str, list[int]]:
+        """Folder of a copy of the roster as it stands, and the buckets whose employees changed."""
+        copy = f"{root}/rosters/{uuid.uuid4().hex}"
+        write_table(roster_reader().select(*columns), copy)
+        last = read_text(spark, pointer)
+        if last is None:
+            return copy, []
+        now, before = spark.read.parquet(copy), spark.read.parquet(last)
+        changed = now.exceptAll(before).unionByName(before.exceptAll(now)).where(F.col("employee_id").isNotNull())
+        keys = changed.withColumn("access_id", F.lit(None).cast("bigint"))
+        touched = keys.select(hash_bucket(_insider_bucket_key(keys), buckets).alias("bucket")).distinct()
+        return copy, [row["bucket"] for row in touched.collect()]
+
+    def take_lines(lines: DataFrame, batch_id: int) -> None:
+        if not lines.isEmpty():
+            copy, changed = copy_roster()
+            state_with(copy).process(lines, batch_id, changed)
+            write_text_atomically(spark, pointer, copy)
+
+    _run(arrival_stream(spark, folder, ACCESS_LOGS).writeStream.foreachBatch(take_lines), f"{root}/checkpoint")
+    copy, changed = copy_roster()
+    state = state_with(copy)
+    if changed:
+        state.refresh(spark, changed)
+        write_text_atomically(spark, pointer, copy)
     return state.read_output(spark).select(*insider.ENRICHED_COLUMNS, "flagged_threat")
 
 

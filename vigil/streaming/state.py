@@ -18,7 +18,7 @@ file of ``DateBatches``) only after the batch completes.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,15 +63,20 @@ class BucketedRecompute:
     def _bucket(self, df: DataFrame) -> Column:
         return hash_bucket(self.bucket_key(df), self.buckets)
 
-    def process(self, batch: DataFrame, batch_id: int | str) -> None:
-        """Land one batch and refresh the output partitions of the buckets it touches."""
+    def process(self, batch: DataFrame, batch_id: int | str, also: Iterable[int] = ()) -> None:
+        """Land one batch and refresh the buckets it touches and those named by ``also``."""
         spark = batch.sparkSession
         if batch.isEmpty():
             return
         folder = f"{self.landing}/{BATCH}={batch_id}"
         batch.withColumn(BUCKET, self._bucket(batch)).write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
         # The touched buckets are at most ``buckets`` small integers.
-        touched = [r[0] for r in spark.read.parquet(folder).select(BUCKET).distinct().collect()]
+        touched = {r[0] for r in spark.read.parquet(folder).select(BUCKET).distinct().collect()}
+        self.refresh(spark, touched.union(also))
+
+    def refresh(self, spark: SparkSession, touched: Iterable[int]) -> None:
+        """Replace the output partitions of some buckets by what their full history gives now."""
+        touched = sorted(touched)
         history = (
             spark.read.option("basePath", self.landing).parquet(self.landing)
             .where(F.col(BUCKET).isin(touched))
