@@ -94,6 +94,37 @@ def test_passages_of_a_benchmark_are_found(spark):
     assert [r["doc_id"] for r in decontamination.without_contaminated(documents(spark, texts), items).collect()] == [1]
 
 
+def repeated_items(text, items):
+    """Similarity and first word for each item by the best of all windows of its length."""
+    def uses(text):
+        found = text.split()
+        return [tuple(found[k:k + 5]) for k in range(len(found) - 4)]
+
+    best, own = {}, uses(text)
+    for i, item in enumerate(map(uses, items)):
+        for start in range(len(own) - len(item) + 1):
+            a, b = Counter(own[start:start + len(item)]), Counter(item)
+            similarity = (a & b).total() / (a | b).total()
+            if similarity >= 0.8 and similarity > best.get(i, (0, 0))[0]:
+                best[i] = similarity, start
+    return best
+
+
+def test_edited_items_are_all_found():
+    items = [" ".join(words(k, 49 + k % 11)) for k in range(400)] + ["a b " * 12, "a " * 20]
+    texts = ["a b " * 20 + "a " * 30]
+    for k, item in enumerate(items[:400]):
+        edited = item.split()
+        edited[(7 * k) % len(edited)] = "changed"
+        texts.append(" ".join([*words(1000 + k, k % 9), *edited, *words(2000 + k, 5)]))
+    found = dict(decontamination.ItemIndex(list(range(len(items))), pa.array(items)).search(pa.array(texts)))
+    assert len(found) == len(texts)
+    for k, text in enumerate(texts):
+        near = items if k == 0 else items[k - 1:k]
+        expected = {i + max(k - 1, 0): match for i, match in repeated_items(text, near).items()}
+        assert found.get(k, {}) == expected
+
+
 def test_tokens_equal_those_of_another_encoder(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
     tokens = byte_bpe.read_ranks(open(path, "rb").read())

@@ -1,12 +1,10 @@
 """Benchmark decontamination: passages of documents that repeat a benchmark item.
 
-Every item has a SimHash fingerprint of its five-word shingles.  Windows of the item's own
-length slide over each whole text; windows get fingerprints too, and a multi-index of four
-16-bit blocks finds every item within ``RADIUS`` bits: of four blocks that differ in 15 bits
-together, one differs in three at most, and all values that near are looked up.  Found pairs
-are confirmed by their exact weighted Jaccard similarity, shingles weighing as often as they
-occur.  Windows with fewer item shingles than a confirmed pair needs are passed over before
-any fingerprint is made, which loses nothing.
+Windows of an item's own length slide over each whole text and are compared with the item by
+the exact weighted Jaccard similarity of their five-word shingles, shingles weighing as often
+as they occur.  A window that is at least 80 % alike lacks less than a fifth of the item's
+shingles, so it holds one of the item's rarest fifth: items are listed under those only, and
+only windows around such a shingle are compared.  This loses no window.
 
 Items are broadcast, at most ``ITEMS_AT_ONCE`` in one pass; more of them take more passes.
 
@@ -20,7 +18,6 @@ are where documents are returned.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -31,62 +28,53 @@ from vigil.llm.inputs import map_batches, read_corpus_table
 from vigil.llm.shingles import SHINGLE_WORDS, in_pieces, words_of
 
 LEAST_PERCENT = 80
-BLOCKS = 4
-RADIUS = 15
 ITEMS_AT_ONCE = 5_000
-#: Shingles of a text whose fingerprints are made together.
-STRETCH = 16_384
-#: All 16-bit differences of three bits at most.
-NEAR = np.array([sum(1 << b for b in bits) for n in range(RADIUS // BLOCKS + 1) for bits in combinations(range(16), n)], "uint16")
 
 
-def fingerprints(shingles: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each window the bits that are set in more than half of its shingle hashes."""
-    bits = np.unpackbits(shingles.view("uint8").reshape(-1, 8), axis=1)
-    sums = np.zeros((len(shingles) + 1, 64), "int32")
-    np.cumsum(bits, axis=0, out=sums[1:])
-    return np.packbits(2 * (sums[starts + sizes] - sums[starts]) > sizes[:, None], axis=1).view("uint64")[:, 0]
-
-
-def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two lists of shingles, by number of occurrences."""
-    values, at = np.unique(np.r_[a, b], return_inverse=True)
-    left, right = (np.bincount(part, minlength=len(values)) for part in (at[: len(a)], at[len(a):]))
-    return float(np.minimum(left, right).sum() / np.maximum(left, right).sum())
+def best_window(at: np.ndarray, values: np.ndarray, size: int, starts: int, own: np.ndarray, uses: np.ndarray) -> tuple[int, int]:
+    """How many shingles the window most like an item shares with it, and the first place of such a window.
+
+    ``at`` are the places of shingles in a text and ``values`` the shingles there; windows of ``size``
+    begin before place ``starts``.  The item has each shingle of ``own`` as often as ``uses`` says.
+    """
+    found = np.minimum(np.searchsorted(own, values), len(own) - 1)
+    same = own[found] == values
+    order = np.argsort(found[same], kind="stable")
+    at, found = at[same][order], found[same][order]
+    # A shingle counts in windows that hold it, but not in those with enough equal ones before it.
+    number = np.arange(len(at))
+    earlier = np.maximum(number - uses[found], 0)
+    enough = (number >= uses[found]) & (found[earlier] == found)
+    first = np.maximum(np.where(enough, at[earlier] + 1, 0), at - size + 1).clip(0)
+    last = np.minimum(at, starts - 1)
+    first, last = np.sort(first[first <= last]), np.sort(last[first <= last])
+    if not len(first):
+        return 0, 0
+    common = np.searchsorted(first, first, "right") - np.searchsorted(last, first)
+    best = int(np.argmax(common))
+    return int(common[best]), int(first[best])
 
 
 class ItemIndex:
-    """Benchmark items, listed for each block under every value near to that of their fingerprint."""
+    """Benchmark items, listed under their rarest shingles."""
 
     def __init__(self, ids: list, texts: pa.Array):
         hashes, ends = words_of(texts).shingles()
         sizes = np.diff(ends)
         used = np.flatnonzero(sizes)
         self.ids = [ids[i] for i in used]
-        self.shingles = [hashes[ends[i]:ends[i + 1]] for i in used]
+        self.shingles = [np.unique(hashes[ends[i]:ends[i + 1]], return_counts=True) for i in used]
         self.sizes = sizes[used]
-        self.known = np.unique(hashes)
+        self.known, place, uses = np.unique(hashes, return_inverse=True, return_counts=True)
         self.seen = np.zeros(1 << 20, bool)  # which low hash bits occur, to pass over most shingles quickly
         self.seen[self.known & np.uint64(self.seen.size - 1)] = True
-        whole = (fingerprints(own, np.zeros(1, int), np.array([len(own)])) for own in self.shingles)
-        self.prints = np.concatenate([np.zeros(0, "uint64"), *whole])
-        self.listed = []
-        for part in self.prints.view("uint16").reshape(-1, BLOCKS).T:
-            values = (part[:, None] ^ NEAR).ravel()
-            order = np.argsort(values, kind="stable")
-            self.listed.append((order // len(NEAR), np.searchsorted(values[order], np.arange((1 << 16) + 1))))
-
-    def near(self, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a mark and an item whose fingerprint differs from it in ``RADIUS`` bits at most, as positions."""
-        pairs = []
-        for values, (items, ends) in zip(marks.view("uint16").reshape(-1, BLOCKS).T, self.listed, strict=True):
-            first = ends[values]
-            counts = ends[values.astype(int) + 1] - first
-            mark = np.repeat(np.arange(len(marks)), counts)
-            item = items[np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(len(mark))]
-            kept = np.bitwise_count(self.prints[item] ^ marks[mark]) <= RADIUS
-            pairs.append(mark[kept] * len(self.ids) + item[kept])
-        return np.divmod(np.unique(np.concatenate(pairs)), len(self.ids))
+        item = np.repeat(np.arange(len(used)), self.sizes)
+        order = np.lexsort((place, uses[place], item))
+        rank = np.arange(len(item)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        rare = order[rank <= self.sizes[item] * (100 - LEAST_PERCENT) // 100]
+        rare = rare[np.argsort(place[rare], kind="stable")]
+        self.listed = item[rare]
+        self.list_ends = np.searchsorted(place[rare], np.arange(len(self.known) + 1))
 
     def hits(self, hashes: np.ndarray) -> np.ndarray:
         """Whether each shingle occurs in some item."""
@@ -95,25 +83,34 @@ class ItemIndex:
         found[at] = self.known[np.minimum(np.searchsorted(self.known, hashes[at]), len(self.known) - 1)] == hashes[at]
         return found
 
+    def near(self, at: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Every item with a rare shingle among ``values``, and the places of those shingles."""
+        place = np.searchsorted(self.known, values)
+        first = self.list_ends[place]
+        counts = self.list_ends[place + 1] - first
+        items = self.listed[np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
+        order = np.argsort(items, kind="stable")
+        items, places = items[order], np.repeat(at, counts)[order]
+        cuts = np.flatnonzero(np.diff(items, prepend=-1))
+        yield from zip(items[cuts].tolist(), np.split(places, cuts[1:]), strict=True) if len(cuts) else ()
+
     def matches(self, shingles: np.ndarray, hits: np.ndarray) -> dict[int, tuple[float, int]]:
         """The best similarity and its first word for every item that the text repeats."""
-        before = np.r_[0, np.cumsum(hits)]
-        windows = []
-        for size in np.unique(self.sizes[self.sizes <= len(shingles)]).tolist():
-            starts = np.flatnonzero(100 * (before[size:] - before[:-size]) >= LEAST_PERCENT * size)
-            windows.append(np.stack([starts, np.full(len(starts), size)]))
-        starts, sizes = np.concatenate([np.zeros((2, 0), int), *windows], axis=1)
+        at = np.flatnonzero(hits)
+        values = shingles[at]
         best: dict[int, tuple[float, int]] = {}
-        for stretch in np.unique(starts // STRETCH).tolist():
-            own = np.flatnonzero(starts // STRETCH == stretch)
-            part = shingles[stretch * STRETCH:(stretch + 1) * STRETCH + int(sizes[own].max())]
-            marks, items = self.near(fingerprints(part, starts[own] - stretch * STRETCH, sizes[own]))
-            fits = self.sizes[items] == sizes[own][marks]
-            for at, item in zip(own[marks[fits]].tolist(), items[fits].tolist(), strict=True):
-                if best.get(item, (0.0, 0))[0] < 1:
-                    similarity = weighted_similarity(shingles[starts[at]:starts[at] + sizes[at]], self.shingles[item])
-                    if 100 * similarity >= LEAST_PERCENT - 1e-9 and similarity > best.get(item, (0.0, 0))[0]:
-                        best[item] = similarity, int(starts[at])
+        for item, places in self.near(at, values):
+            whole = size = int(self.sizes[item])
+            if size > len(shingles):
+                continue
+            for part in np.split(places, np.flatnonzero(np.diff(places) >= size) + 1):
+                a, b = np.searchsorted(at, (part[0] - size + 1, part[-1] + size)).tolist()
+                if 100 * (b - a) < LEAST_PERCENT * whole:
+                    continue
+                common, start = best_window(at[a:b], values[a:b], size, len(shingles) - size + 1, *self.shingles[item])
+                similarity = common / (size + whole - common)
+                if 100 * common >= LEAST_PERCENT * (size + whole - common) and similarity > best.get(item, (0.0, 0))[0]:
+                    best[item] = similarity, start
         return best
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, dict[int, tuple[float, int]]]]:
