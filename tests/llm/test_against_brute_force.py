@@ -122,7 +122,18 @@ def test_edited_items_are_all_found():
     for k, text in enumerate(texts):
         near = items if k == 0 else items[k - 1:k]
         expected = {i + max(k - 1, 0): match for i, match in repeated_items(text, near).items()}
-        assert found.get(k, {}) == expected
+        assert {i: match[:2] for i, match in found.get(k, {}).items()} == expected
+
+
+def test_items_cut_short_are_found(spark):
+    item = words(1, 59)
+    texts = [" ".join(part) for part in (item[:-1], item[1:], item[6:-5], item[6:-6])]
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id bigint, text string")
+    found = decontamination.find_contamination(documents(spark, texts), items).collect()
+    assert {(r["doc_id"], r["similarity"], r["first_word"], r["n_words"]) for r in found} == {
+        (0, 54 / 55, 0, 58), (1, 54 / 55, 0, 58), (2, 44 / 55, 0, 48)
+    }
+    assert [r["doc_id"] for r in decontamination.without_contaminated(documents(spark, texts), items).collect()] == [3]
 
 
 def test_tokens_equal_those_of_another_encoder(spark):

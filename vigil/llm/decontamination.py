@@ -1,10 +1,11 @@
 """Benchmark decontamination: passages of documents that repeat a benchmark item.
 
-Windows of an item's own length slide over each whole text and are compared with the item by
-the exact weighted Jaccard similarity of their five-word shingles, shingles weighing as often
-as they occur.  A window that is at least 80 % alike lacks less than a fifth of the item's
-shingles, so it holds one of the item's rarest fifth: items are listed under those only, and
-only windows around such a shingle are compared.  This loses no window.
+Windows of an item's own length slide over each whole text; a text shorter than the item is one
+window.  They are compared with the item by the exact weighted Jaccard similarity of their
+five-word shingles, shingles weighing as often as they occur.  A window that is 80 % alike lacks
+a fifth of the item's shingles at most, so of any larger share it holds at least one.  Items are
+listed under such a share, their rarest shingles, and only windows around one of those are
+compared.  This loses no window.
 
 Items are broadcast, at most ``ITEMS_AT_ONCE`` in one pass; more of them take more passes.
 
@@ -94,26 +95,25 @@ class ItemIndex:
         cuts = np.flatnonzero(np.diff(items, prepend=-1))
         yield from zip(items[cuts].tolist(), np.split(places, cuts[1:]), strict=True) if len(cuts) else ()
 
-    def matches(self, shingles: np.ndarray, hits: np.ndarray) -> dict[int, tuple[float, int]]:
-        """The best similarity and its first word for every item that the text repeats."""
+    def matches(self, shingles: np.ndarray, hits: np.ndarray) -> dict[int, tuple[float, int, int]]:
+        """The best similarity, its first word and the window's shingles for every item that the text repeats."""
         at = np.flatnonzero(hits)
         values = shingles[at]
-        best: dict[int, tuple[float, int]] = {}
+        best: dict[int, tuple[float, int, int]] = {}
         for item, places in self.near(at, values):
-            whole = size = int(self.sizes[item])
-            if size > len(shingles):
-                continue
+            whole = int(self.sizes[item])
+            size = min(whole, len(shingles))
             for part in np.split(places, np.flatnonzero(np.diff(places) >= size) + 1):
                 a, b = np.searchsorted(at, (part[0] - size + 1, part[-1] + size)).tolist()
                 if 100 * (b - a) < LEAST_PERCENT * whole:
                     continue
                 common, start = best_window(at[a:b], values[a:b], size, len(shingles) - size + 1, *self.shingles[item])
                 similarity = common / (size + whole - common)
-                if 100 * common >= LEAST_PERCENT * (size + whole - common) and similarity > best.get(item, (0.0, 0))[0]:
-                    best[item] = similarity, start
+                if 100 * common >= LEAST_PERCENT * (size + whole - common) and similarity > best.get(item, (0.0,))[0]:
+                    best[item] = similarity, start, size
         return best
 
-    def search(self, texts: pa.Array) -> Iterator[tuple[int, dict[int, tuple[float, int]]]]:
+    def search(self, texts: pa.Array) -> Iterator[tuple[int, dict[int, tuple[float, int, int]]]]:
         """Position and matches of each text that has any."""
         if not self.ids:
             return
@@ -143,8 +143,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, items_at_once
             index = ItemIndex(*shared.value)
             for batch in in_pieces(batches):
                 rows = [
-                    (batch.column("doc_id")[i].as_py(), index.ids[item], similarity, start, int(index.sizes[item]) + SHINGLE_WORDS - 1)
-                    for i, found in index.search(batch.column("text")) for item, (similarity, start) in found.items()
+                    (batch.column("doc_id")[i].as_py(), index.ids[item], similarity, start, size + SHINGLE_WORDS - 1)
+                    for i, found in index.search(batch.column("text")) for item, (similarity, start, size) in found.items()
                 ]
                 columns = zip(*rows, strict=True) if rows else [[]] * 5
                 kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())
