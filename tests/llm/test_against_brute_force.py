@@ -12,7 +12,7 @@ import tiktoken
 from llm.rows import documents, words
 from pyspark.sql import functions as F
 
-from vigil.llm import byte_bpe, decontamination, line_dedup, nearest_examples, signature_trees
+from vigil.llm import byte_bpe, decontamination, line_dedup, nearest_examples, secret_scan, signature_trees
 from vigil.llm.chat_windows import CONTROL_STRINGS, format_windows, read_back, window_digests
 from vigil.llm.statistics import SYMBOLS, text_statistics
 
@@ -136,6 +136,16 @@ def test_items_cut_short_are_found(spark):
     assert [r["doc_id"] for r in decontamination.without_contaminated(documents(spark, texts), items).collect()] == [3]
 
 
+def test_every_token_run_of_a_word_is_a_candidate(spark):
+    # Made-up credentials.
+    first, second = "madeUp1" * 5, "notReal2" * 4
+    texts = [f'see {{"aws_secret_access_key":"{first}","session_token_value":"{second}"}} here', f"{first},{second},{first}", "a_long_name_without_digits 12"]
+    found = secret_scan.find_candidates(documents(spark, texts)).collect()
+    assert sorted((r["doc_id"], r["word"], r["candidate"], r["before_1"], r["after_1"]) for r in found) == [
+        (0, 1, first, "see", "here"), (0, 1, second, "see", "here"), (1, 0, first, "", ""), (1, 0, first, "", ""), (1, 0, second, "", "")
+    ]
+
+
 def test_tokens_equal_those_of_another_encoder(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
     tokens = byte_bpe.read_ranks(open(path, "rb").read())

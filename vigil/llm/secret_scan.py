@@ -1,10 +1,11 @@
 """Secret scan with a random forest that removes false positives.
 
-Candidates are long runs of token characters with a digit among them.  Most are harmless:
-checksums, commit ids, card and order numbers.  A forest trained on labelled findings tells
-them apart by length, changes between character kinds, the share covered by dictionary words,
-the path they come from and the words around them.  Dictionary and telling neighbours are
-learned from the labelled findings too.
+Candidates are all long runs of token characters with a digit among them, also where several
+stand in one word, as in JSON without spaces.  Most are harmless: checksums, commit ids, card
+and order numbers.  A forest trained on labelled findings tells them apart by length, changes
+between character kinds, the share covered by dictionary words, the path they come from and
+the words around them.  Dictionary and telling neighbours are learned from the labelled
+findings too.
 
 Extraction and scoring are DataFrame operations over whole texts.  Results carry a SHA-256
 digest instead of the secret.
@@ -39,15 +40,16 @@ def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
     """``doc_id, path, word, candidate`` and the neighbouring words, one row for each candidate in ``text``."""
     def of(words: Column) -> Column:
         near = lambda i, step: F.coalesce(F.get(words, i + step), F.lit("")).alias
+        runs = lambda w: F.filter(F.regexp_extract_all(w, F.lit(TOKEN), F.lit(0)), lambda run: run.rlike("[0-9]"))
         found = F.transform(words, lambda w, i: F.when(
             (F.length(w) >= MIN_LENGTH) & w.rlike("[0-9]") & w.rlike(TOKEN),
-            F.struct(i.alias("word"), F.regexp_extract(w, TOKEN, 0).alias("candidate"),
-                     near(i, -2)("before_2"), near(i, -1)("before_1"), near(i, 1)("after_1")),
+            F.transform(runs(w), lambda run: F.struct(
+                i.alias("word"), run.alias("candidate"), near(i, -2)("before_2"), near(i, -1)("before_1"), near(i, 1)("after_1")
+            )),
         ))
-        return F.array_compact(found)
+        return F.flatten(F.array_compact(found))
 
-    found = documents.select("doc_id", F.coalesce(path, F.lit("")).alias("path"), F.inline(let(words_of(F.col("text")), of)))
-    return found.where(F.col("candidate").rlike("[0-9]"))
+    return documents.select("doc_id", F.coalesce(path, F.lit("")).alias("path"), F.inline(let(words_of(F.col("text")), of)))
 
 
 def plain_word(word: Column) -> Column:
