@@ -186,6 +186,20 @@ def test_chat_windows_hold_every_turn_and_target_once(spark):
     assert format_windows(turns.limit(0)).count() == 0
 
 
+def test_windows_repeat_all_history_that_fits(spark):
+    # Made-up chats of short turns, with and without a system turn.
+    rows = [(c, t, "system" if c == t == 0 else ("user", "assistant")[t % 2], "x" * (t * 7 % 20)) for c in range(2) for t in range(400)]
+    tokens = [-(-(t * 7 % 20) // 4) + 4 for t in range(400)]
+    windows = format_windows(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"), budget=1600).collect()
+    assert len(windows) == 6
+    for row in windows:
+        past = next(t["i"] for t in row["turns"] if not t["repeated"] and (t["i"] or not row["window"]))
+        fits = [i for i in range(past) if sum(tokens[i:past]) <= 400 or (i == 0 and row["conv_id"] == 0)]
+        assert [t["i"] for t in row["turns"] if t["repeated"]] == fits
+    few = format_windows(spark.createDataFrame(rows[400:406], "conv_id bigint, turn bigint, role string, text string"), budget=40, history_share=0.5)
+    assert [t["i"] for t in few.where("window = 1").first()["turns"] if t["repeated"]] == [0, 1, 2]
+
+
 def test_null_texts_have_no_words():
     found = signature_trees.words_of(pa.array([None, "", "a b"]))
     assert found.ends.tolist() == [0, 0, 0, 2]

@@ -50,17 +50,14 @@ def format_turn(turn: Column) -> Column:
     return F.concat(F.lit(TURN_START), role, F.lit("\n"), escape(turn["text"]), F.lit(TURN_END))
 
 
-def _spans(turns: Column, budget: int, history: int) -> Column:
+def _spans(turns: Column, budget: int) -> Column:
     """``first, past, next`` for each window: its first repeated turn, its first new turn and the turn after its last."""
     kind = "struct<spans:array<struct<first:int,past:int,next:int>>,past:int,used:bigint>"
 
     def close(state: Column, upto: Column) -> Column:
         """The spans with the open window closed before turn ``upto``."""
         past = state["past"]
-        reach = F.get(turns, past)["before"] - history
-        recent = F.filter(F.slice(turns, F.greatest(past - 31, F.lit(1)), F.least(past, F.lit(32))),
-                          lambda t: (t["before"] >= reach) & (t["i"] < past) & (t["i"] > 0))
-        first = F.coalesce(F.get(recent, F.lit(0))["i"], past)
+        first = F.get(turns, past)["reach"]
         return F.array_append(state["spans"], F.struct(first.alias("first"), past.alias("past"), upto.alias("next")))
 
     def add(state: Column, turn: Column) -> Column:
@@ -88,11 +85,15 @@ def format_windows(conversations: DataFrame, budget: int = 2048, history_share:
         "conv_id", "role", "text", "tokens", (F.sum("tokens").over(order) - F.col("tokens")).alias("before"),
         (F.count("*").over(order) - 1).cast("int").alias("i"),
     )
-    gathered = summed.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("i", "before", "tokens", "role", "text"))).alias("all")
-    )
     room, history = int(budget * (1 - history_share)), int(budget * history_share)
-    windows = gathered.select("conv_id", "all", F.posexplode(_spans(F.col("all"), room, history)).alias("window", "span"))
+    # Every turn has tokens, so "before" grows from turn to turn and the range holds just the turns that fit.
+    fitting = Window.partitionBy("conv_id").orderBy("before").rangeBetween(-history, 0)
+    repeatable = F.when((F.col("i") > 0) | (F.col("role") != "system"), F.col("i"))
+    reaching = summed.withColumn("reach", F.coalesce(F.min(repeatable).over(fitting), "i"))
+    gathered = reaching.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("i", "before", "tokens", "role", "text", "reach"))).alias("all")
+    )
+    windows = gathered.select("conv_id", "all", F.posexplode(_spans(F.col("all"), room)).alias("window", "span"))
     system = F.filter(F.slice("all", 1, 1), lambda t: (t["role"] == "system") & (F.col("span.past") > 0))
     shown = F.concat(system, F.slice("all", F.col("span.first") + 1, F.col("span.next") - F.col("span.first")))
     parts = F.transform(shown, lambda t: F.struct(
