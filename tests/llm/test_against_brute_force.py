@@ -64,6 +64,13 @@ def test_near_duplicate_components(spark):
     assert [found[i] for i in range(len(texts))] == expected_components(texts)
 
 
+def test_sets_at_the_least_similarity_share_a_key():
+    random = np.random.default_rng(1)
+    for _ in range(20_000):
+        joint = random.integers(0, 2**64, 10, "uint64")
+        assert (signature_trees.min_hash_keys(joint[:9]) == signature_trees.min_hash_keys(joint[1:])).any()
+
+
 def test_large_candidate_groups_are_split_without_losing_links(spark):
     texts = near_copies()
     members = signature_trees.measure_sets(documents(spark, texts)).dropDuplicates(["set_id"]).checkpoint()

@@ -2,9 +2,9 @@
 
 1. Every text becomes the set of its five-word shingles; equal sets are merged, so copies
    cost nothing further on.
-2. Min-hash keys deal sets that could be alike into candidate groups.  At a similarity of
-   0.8 two sets miss each other in all ``KEYS`` keys about once in 10,000 times at the very
-   threshold, and far less often above it.
+2. Min-hash keys deal sets that could be alike into candidate groups.  Two sets miss each
+   other in all ``KEYS`` keys about four times in 1,000,000,000 at a similarity of exactly
+   0.8, and far less often above it.
 3. Each group is joined exactly.  Its sets are the leaves of a tree whose nodes hold the
    OR of the bitmaps below them and the range of set sizes.  Pairs of nodes are visited
    from the root down and dropped when even their greatest possible overlap is too small,
@@ -35,16 +35,15 @@ from vigil.operators.components import connected_components
 from vigil.session import shared_root
 
 LEAST_PERCENT = 80
-MIN_HASHES = 128
-KEYS = 48
+KEYS = 64
 HASHES_PER_KEY = 6
 #: Shingles in one part of a candidate group.
 PART_SHINGLES = 3_000_000
 FANOUT = 16
 
 _random = np.random.default_rng(5)
-HASH_FACTORS = _random.integers(1, 2**63, MIN_HASHES, "uint64") * np.uint64(2) + np.uint64(1)
-KEY_HASHES = np.array([_random.choice(MIN_HASHES, HASHES_PER_KEY, replace=False) for _ in range(KEYS)])
+#: Every key has min-hashes of its own: keys that shared some would miss the same sets together.
+HASH_FACTORS = _random.integers(1, 2**63, KEYS * HASHES_PER_KEY, "uint64") * np.uint64(2) + np.uint64(1)
 KEY_FACTORS = _random.integers(1, 2**63, (KEYS, HASHES_PER_KEY), "uint64") * np.uint64(2) + np.uint64(1)
 
 
@@ -62,10 +61,10 @@ def set_id(own: np.ndarray) -> int:
 
 
 def min_hash_keys(own: np.ndarray) -> np.ndarray:
-    least = np.full(MIN_HASHES, np.iinfo("uint64").max, "uint64")
-    for start in range(0, len(own), 4096):
-        least = np.minimum(least, (own[start:start + 4096, None] * HASH_FACTORS).min(axis=0))
-    return (mix(least)[KEY_HASHES] * KEY_FACTORS).sum(axis=1, dtype="uint64").astype("int64")
+    least = np.full(len(HASH_FACTORS), np.iinfo("uint64").max, "uint64")
+    for start in range(0, len(own), 1024):
+        least = np.minimum(least, (own[start:start + 1024, None] * HASH_FACTORS).min(axis=0))
+    return (mix(least).reshape(KEYS, HASHES_PER_KEY) * KEY_FACTORS).sum(axis=1, dtype="uint64").astype("int64")
 
 
 def measure_sets(documents: DataFrame) -> DataFrame:
