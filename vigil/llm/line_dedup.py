@@ -2,25 +2,26 @@
 
 The edit distance counts words put in, left out or replaced; the bound is one.  Equal lines
 are merged first.  Two different lines within the bound share their first or their second
-half, so only lines with a shared half go on (``_with_shared_half``).  For these all deletion
-variants are emitted as hashed keys: lines that are equal without their word ``i`` differ by
-a replacement, and a variant that is itself a whole line by an insertion.  Each key keeps
-only its earliest line, so a variant shared by very many lines forms no pairs; a match with
-that line is verified word by word.  A line goes if any earlier line is within the bound,
-where earlier means a smaller ``doc_id``, then a smaller line number.
-
-Everything runs as DataFrame operations.  Hashes, not texts, are shuffled until the last
-step, which joins the numbers of the lines to remove to their documents.
-
-Defined results for odd input: a NULL text stays NULL; blank lines and lines of fewer than
-``min_words`` words stay; a row without ``doc_id`` comes before all others; rows repeated as
-a whole are one document and lose the same lines; a document whose every line goes keeps an
-empty text; an empty table gives an empty result.  All columns of the input are kept.
+half, so only lines with a shared half go on.  For these all deletion variants are emitted
+as hashed keys: lines that are equal without their word ``i`` differ by a replacement, and a
+variant that is itself a whole line by an insertion.  Each key keeps only its earliest line,
+so a variant shared by very many lines forms no pairs; a match with that line is verified
+word by word.  A line goes if any earlier line is within the bound, also one that goes
+itself; earlier means a smaller ``doc_id``, then a smaller line number.
+
+Everything runs as DataFrame operations.  Texts are laid out in lines once; from then on
+hashes are shuffled, and only the texts of lines with a shared half are read again.
+
+Defined results for odd input: a NULL text stays NULL; blank lines stay; a line of fewer than
+``min_words`` words goes only if it repeats an earlier one exactly; a row without ``doc_id``
+comes before all others; rows repeated as a whole are one document and lose the same lines; a
+document whose every line goes keeps an empty text; an empty table gives an empty result.  All
+columns of the input are kept, whatever their names, but for an earlier ``removed_lines``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.inputs import broadcast_if_few, read_corpus_table
@@ -28,42 +29,60 @@ from vigil.llm.statistics import WHITESPACE, let, words_of
 from vigil.session import shared_root
 
 PRIME = 2**31 - 1
+PLACE = ["doc_id", "version", "n"]
+HALVES = ["half_1", "half_2", "half_3", "half_4"]
+
+
+def _evenly_spaced(line: str) -> Column:
+    odd_space = F.col(line).rlike("[\\t\\x0B\\f\\r]|  ")
+    return F.when(odd_space, F.regexp_replace(line, "[ \\t\\x0B\\f\\r]+", " ")).otherwise(F.col(line))
 
 
 def _lines(documents: DataFrame, min_words: int) -> DataFrame:
-    """``at`` (document and line number), ``line`` and its hash ``h`` for all lines with enough words."""
+    """The place, the hash ``h`` and the half keys of every line that is not blank.
+
+    The half keys are hashes of the halves that a line shares with any line one word away,
+    as the shorter and as the longer of both; lines of too few words have none.
+    """
     # The text is hashed before its lines are laid out, once per document and not once per line.
     parts = documents.select("doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n").alias("parts"))
-    lines = parts.select("doc_id", "version", F.posexplode("parts").alias("n", "raw")).select(F.struct("doc_id", "version", "n").alias("at"), F.btrim("raw", F.lit(WHITESPACE)).alias("line"))
-    enough = "^" + "[^ \\t\\n\\x0B\\f\\r]+[ \\t\\n\\x0B\\f\\r]+" * (min_words - 1) + "[^ \\t\\n\\x0B\\f\\r]"
-    return lines.where(F.col("line").rlike(enough)).select("at", "line", F.xxhash64("line").alias("h"))
-
-
-def _half_keys(lines: DataFrame) -> DataFrame:
-    """``h, half``: hashes of the halves that a line shares with any line one word away, as the shorter and as the longer of both."""
-    odd_space = F.col("line").rlike("[\\t\\x0B\\f\\r]|  ")
-    even = F.when(odd_space, F.regexp_replace("line", "[ \\t\\x0B\\f\\r]+", " ")).otherwise(F.col("line"))
+    lines = parts.select("doc_id", "version", F.posexplode("parts").alias("n", "raw"))
+    lines = lines.select(*PLACE, F.btrim("raw", F.lit(WHITESPACE)).alias("line")).where("line != ''")
+    lines = lines.select(*PLACE, F.xxhash64("line").alias("h"), _evenly_spaced("line").alias("even"))
     n_words = F.octet_length("even") - F.octet_length(F.replace("even", F.lit(" "), F.lit(""))) + 1
     keys = []
     for shorter in ("n_words", "n_words - 1"):
         first = f"cast(floor(({shorter}) / 2) AS int)"
         keys.append(f"xxhash64('first', {shorter}, substring_index(even, ' ', {first}))")
         keys.append(f"xxhash64('second', {shorter}, substring_index(even, ' ', {first} - ({shorter})))")
-    counted = lines.select("h", even.alias("even")).select("h", "even", n_words.alias("n_words"))
-    return counted.select("h", F.explode(F.expr(f"array({', '.join(keys)})")).alias("half"))
+    halves = [F.when(F.col("n_words") >= min_words, F.expr(key)).alias(name) for name, key in zip(HALVES, keys, strict=True)]
+    return lines.withColumn("n_words", n_words).select(*PLACE, "h", *halves)
 
 
-def _with_shared_half(lines: DataFrame, firsts: DataFrame) -> DataFrame:
-    """``at, h, line`` for the first occurrence of each line that shares a half with a different line."""
-    halves = _half_keys(lines)
-    shared = halves.groupBy("half").agg(F.min("h").alias("least"), F.max("h").alias("most")).where("least != most")
-    found = halves.join(shared.select("half"), "half", "left_semi").select("h").distinct().checkpoint()
-    chosen = firsts.join(found, "h", "left_semi").checkpoint()
-    return lines.join(broadcast_if_few(chosen.select("h", F.col("first").alias("at"))), ["h", "at"]).dropDuplicates(["h"])
+def _with_shared_half(distinct: DataFrame) -> DataFrame:
+    """``h, first`` for each line that shares a half with a different line."""
+    halves = distinct.select("h", F.explode(F.array(*HALVES)).alias("half")).where("half IS NOT NULL")
+    shared = halves.groupBy("half").agg(F.min("h").alias("least"), F.max("h").alias("most")).where("least != most").select("half")
+    found = halves.join(broadcast_if_few(shared.checkpoint()), "half", "left_semi").select("h").distinct().checkpoint()
+    return distinct.select("h", "first").join(broadcast_if_few(found), "h", "left_semi")
 
 
-def _variant_keys(words: Column) -> Column:
-    """All deletion variants of a line as ``key, side``.
+def _with_texts(chosen: DataFrame, documents: DataFrame) -> DataFrame:
+    """``h, own, line`` for the lines ``h, first``, read again from their documents."""
+    wanted = chosen.groupBy(F.col("first.doc_id").alias("_id"), F.col("first.version").alias("_version")).agg(
+        F.collect_list(F.struct("h", F.col("first").alias("own"))).alias("_wanted")
+    ).checkpoint()
+    texts = documents.select("doc_id", "text")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version"))
+    line = lambda parts: F.transform("_wanted", lambda x: F.struct(
+        x["h"].alias("h"), x["own"].alias("own"), F.btrim(F.get(parts, x["own"]["n"]), F.lit(WHITESPACE)).alias("line")
+    ))
+    found = texts.join(broadcast_if_few(wanted), same).select(F.inline(let(F.split("text", "\n"), line)))
+    return found.dropDuplicates(["h"])
+
+
+def _variants(lines: DataFrame) -> DataFrame:
+    """All deletion variants of the lines ``h, line`` as ``key, side, h``.
 
     A variant's hash joins the sum of its word hashes with their sum weighted by position,
     which follows from sums over the whole line and up to the missing word.  ``side`` is 0
@@ -71,35 +90,17 @@ def _variant_keys(words: Column) -> Column:
     a whole line and 2 for the whole line.
     """
     modulo = lambda x: F.pmod(x, F.lit(PRIME))
-
-    def of(h: Column) -> Column:
-        n = F.size(h)
-        start = F.array().cast("array<bigint>")
-        before = F.aggregate(h, start, lambda sums, x: F.array_append(sums, modulo(F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0)) + modulo(x))))
-        weighted = F.aggregate(
-            F.transform(h, lambda x, i: modulo(modulo(x) * (i + 1))), F.lit(0).cast("bigint"), lambda total, x: modulo(total + x)
-        )
-        plain = F.aggregate(h, F.lit(0).cast("bigint"), lambda total, x: total + x)
-
-        def keys(sums: Column) -> Column:
-            return let(F.struct(weighted.alias("w"), plain.alias("p")), lambda whole: F.concat(
-                F.array(F.struct(F.xxhash64(n, whole["w"], whole["p"]).alias("key"), F.lit(2).alias("side"))),
-                F.flatten(F.transform(h, lambda x, i: let(
-                    F.struct(
-                        modulo(whole["w"] - modulo(modulo(x) * (i + 1)) - F.try_element_at(sums, F.lit(-1)) + F.get(sums, i)).alias("w"),
-                        (whole["p"] - x).alias("p"),
-                    ),
-                    lambda rest: F.array(
-                        F.struct(F.xxhash64(n - 1, rest["w"], rest["p"], i).alias("key"), F.lit(0).alias("side")),
-                        F.struct(F.xxhash64(n - 1, rest["w"], rest["p"]).alias("key"), F.lit(1).alias("side")),
-                    ),
-                ))),
-            ))
-
-        return let(before, keys)
-
-    hashes = F.transform(words, lambda w: F.shiftrightunsigned(F.xxhash64(w), 24))
-    return F.array_distinct(let(hashes, of))
+    words = lines.select("h", F.posexplode(F.split(_evenly_spaced("line"), " ")).alias("i", "word"))
+    words = words.select("h", "i", modulo(F.xxhash64("word")).alias("x")).withColumn("at_place", modulo(F.col("x") * (F.col("i") + 1)))
+    line = Window.partitionBy("h")
+    summed = words.select(
+        "*", F.sum("x").over(line.orderBy("i")).alias("up_to"), F.count("*").over(line).alias("n"),
+        F.sum("x").over(line).alias("plain"), F.sum("at_place").over(line).alias("weighted"),
+    )
+    rest = [F.col("n") - 1, modulo(F.col("weighted") - F.col("at_place") - F.col("plain") + F.col("up_to")), F.col("plain") - F.col("x")]
+    whole = F.when(F.col("i") == 0, F.xxhash64("n", modulo(F.col("weighted")), "plain"))
+    keys = F.array(F.xxhash64(*rest, "i"), F.xxhash64(*rest), whole)
+    return summed.select("h", F.posexplode(keys).alias("side", "key")).where("key IS NOT NULL")
 
 
 def within_one_word(a: Column, b: Column) -> Column:
@@ -116,15 +117,15 @@ def within_one_word(a: Column, b: Column) -> Column:
 
 
 def _near_repeats(candidates: DataFrame) -> DataFrame:
-    """Hashes of the lines among ``at, h, line`` that are one word away from an earlier one."""
-    place = F.struct("at", "h")
-    variants = candidates.select(place.alias("own"), F.inline(_variant_keys(words_of(F.col("line")))))
+    """Hashes of the lines among ``h, own, line`` that are one word away from an earlier one."""
+    variants = _variants(candidates).checkpoint()
+    shared = variants.groupBy("key").agg(F.min("h").alias("least"), F.max("h").alias("most")).where("least != most").select("key")
+    matched = variants.join(broadcast_if_few(shared.checkpoint()), "key").join(candidates.select("h", "own"), "h")
+    matched = matched.select("key", "side", F.struct("own", "h").alias("own")).checkpoint()
     of_side = lambda k: F.min(F.when(F.col("side") == k, F.col("own")))
-    earliest = variants.groupBy("key").agg(
-        F.count("*").alias("uses"), of_side(0).alias("equal"), of_side(2).alias("whole"), of_side(1).alias("longer")
-    ).where("uses > 1").drop("uses")
+    earliest = matched.groupBy("key").agg(of_side(0).alias("equal"), of_side(2).alias("whole"), of_side(1).alias("longer"))
     other = F.when(F.col("side") == 0, F.col("equal")).when(F.col("side") == 1, F.col("whole")).otherwise(F.col("longer"))
-    pairs = variants.join(earliest, "key").select("own", other.alias("other")).where("other < own")
+    pairs = matched.join(earliest, "key").select("own", other.alias("other")).where("other < own")
     pairs = pairs.select(F.col("own.h").alias("h"), F.col("other.h").alias("h2")).distinct()
     text = candidates.select("h", "line")
     both = pairs.join(text, "h").join(text.select(F.col("h").alias("h2"), F.col("line").alias("line2")), "h2")
@@ -132,24 +133,30 @@ def _near_repeats(candidates: DataFrame) -> DataFrame:
 
 
 def remove_repeated_lines(documents: DataFrame, min_words: int = 3) -> DataFrame:
-    """``documents`` (``doc_id, text`` and any others) without repeated lines, and ``removed_lines``, their number."""
+    """``documents`` (``doc_id, text`` and any others) without repeated lines, and ``removed_lines``, their number.
+
+    Lines of fewer than ``min_words`` words are compared for exact repeats only.
+    """
     shared_root(documents.sparkSession)
-    lines = _lines(documents, min_words)
-    counted = lines.groupBy("h").agg(F.min("at").alias("first"), F.count("*").alias("uses")).checkpoint()
-    near = _near_repeats(_with_shared_half(lines, counted.select("h", "first")).checkpoint()).withColumn("near", F.lit(True))
-    repeated = counted.join(near, "h", "left").where("uses > 1 OR near").select("h", "first", "near").checkpoint()
-    gone = lines.select("h", "at").join(broadcast_if_few(repeated), "h").where("near OR at != first")
-    numbers = gone.groupBy("at.doc_id", "at.version").agg(F.collect_set("at.n").alias("_gone")).select(
-        F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "_gone"
+    lines = _lines(documents, min_words).checkpoint()
+    distinct = lines.groupBy("h", *HALVES).agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("uses")).checkpoint()
+    near = _near_repeats(_with_texts(_with_shared_half(distinct), documents).checkpoint()).withColumn("near", F.lit(True))
+    repeated = distinct.select("h", "first", "uses").join(near, "h", "left").where("uses > 1 OR near").select("h", "first", "near").checkpoint()
+    gone = lines.select("h", *PLACE).join(broadcast_if_few(repeated), "h").where(
+        F.col("near") | ~F.struct(*PLACE).eqNullSafe(F.col("first"))
     )
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version"))
-    kept = let(F.struct(F.split("text", "\n").alias("lines"), F.sort_array("_gone").alias("gone")), lambda x: F.array_join(
-        F.filter(x["lines"], lambda _, i: ~F.array_contains(x["gone"], i)), "\n"
+    numbers = gone.groupBy("doc_id", "version").agg(F.collect_set("n").alias("gone"))
+    numbers = numbers.select(F.struct("doc_id", "version", "gone").alias("_found"))
+    rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("_row"))
+    text = F.col("_row.text")
+    same = F.col("_row.doc_id").eqNullSafe(F.col("_found.doc_id")) & (F.xxhash64(text) == F.col("_found.version"))
+    kept = let(F.split(text, "\n"), lambda parts: F.array_join(
+        F.transform(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "_found.gone"), lambda i: F.get(parts, i)), "\n"
     ))
-    return documents.join(numbers, same, "left").select(
-        *(F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else F.col(f"`{c}`")
+    return rows.join(numbers, same, "left").select(
+        *(F.when(F.col("_found").isNull(), text).otherwise(kept).alias("text") if c == "text" else F.col("_row")[c].alias(c)
           for c in documents.columns if c != "removed_lines"),
-        F.coalesce(F.size("_gone"), F.lit(0)).alias("removed_lines"),
+        F.coalesce(F.size("_found.gone"), F.lit(0)).alias("removed_lines"),
     )
 
 
