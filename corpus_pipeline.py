@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm.byte_bpe import RANK_FILE, decode_documents, encode_documents
+from vigil.llm.byte_bpe import RANK_FILE, encode_and_compare
 from vigil.llm.decontamination import without_contaminated
 from vigil.llm.inputs import read_corpus_table
 from vigil.llm.line_dedup import remove_repeated_lines
@@ -44,10 +44,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each text's ``token_ids``, their number, and whether they decode to the very same text."""
-    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
-    decoded = decode_documents(encode_documents(docs, rank_file), rank_file)
-    exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.withColumns({"n_tokens": F.size("token_ids"), "decodes_exactly": exact}).drop("decoded")
+    return encode_and_compare(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
 STAGES = [

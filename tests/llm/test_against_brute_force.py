@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -65,9 +66,9 @@ def test_near_duplicate_components(spark):
 
 
 def test_sets_at_the_least_similarity_share_a_key():
-    random = np.random.default_rng(1)
+    generator = np.random.default_rng(1)
     for _ in range(20_000):
-        joint = random.integers(0, 2**64, 10, "uint64")
+        joint = generator.integers(0, 2**64, 10, "uint64")
         assert (signature_trees.min_hash_keys(joint[:9]) == signature_trees.min_hash_keys(joint[1:])).any()
 
 
@@ -87,7 +88,37 @@ def test_lines_one_word_apart_are_removed(spark):
              "the brown quick fox jumps", "a b", "a b", "", "completely other words in here", " the quick brown fox jumps "]
     texts = ["\n".join(lines[:5]), "\n".join(lines[5:]), lines[0]]
     rows = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(documents(spark, texts)).collect()}
-    assert rows == {0: lines[0] + "\n" + lines[4], 1: "a b\na b\n\ncompletely other words in here", 2: ""}
+    assert rows == {0: lines[0] + "\n" + lines[4], 1: "a b\n\ncompletely other words in here", 2: ""}
+
+
+def one_word_apart(a, b):
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    short, long = sorted((a, b), key=len)
+    return len(long) == len(short) + 1 and any(long[:i] + long[i + 1:] == short for i in range(len(long)))
+
+
+def test_line_dedup_equals_comparing_all_lines(spark):
+    chosen = random.Random(4)
+    lines = [" ".join(chosen.choices("abc", k=chosen.randint(1, 7))) for _ in range(160)]
+    texts = ["\n".join(lines[k:k + 8]) for k in range(0, 160, 8)]
+    expected, earlier = [], []
+    for start in range(0, 160, 8):
+        kept = []
+        for line in lines[start:start + 8]:
+            own = line.split()
+            near = any(own == e or (min(len(own), len(e)) >= 3 and one_word_apart(own, e)) for e in earlier)
+            earlier.append(own)
+            kept += [] if near else [line]
+        expected.append("\n".join(kept))
+    found = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == expected
+
+
+def test_line_dedup_takes_very_long_texts(spark):
+    many, long = "\n".join(["the same line again"] * 100_000), " ".join(f"w{i}" for i in range(100_000))
+    rows = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(documents(spark, [many, long, long + " more"])).collect()}
+    assert rows == {0: "the same line again", 1: long, 2: ""}
 
 
 def test_passages_of_a_benchmark_are_found(spark):
@@ -167,10 +198,10 @@ def test_tokens_equal_those_of_another_encoder(spark):
 
 
 def test_nearest_examples_are_exact():
-    random = np.random.default_rng(1)
-    vectors = np.where(random.random((700, 12)) < 0.2, random.random((700, 12)), 0)
+    generator = np.random.default_rng(1)
+    vectors = np.where(generator.random((700, 12)) < 0.2, generator.random((700, 12)), 0)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    index = nearest_examples.Examples.of(np.arange(700) * 3, random.random(700).round(), vectors)
+    index = nearest_examples.Examples.of(np.arange(700) * 3, generator.random(700).round(), vectors)
     for query in vectors[:60]:
         terms = np.flatnonzero(query)
         found, scores = index.nearest(terms, query[terms], None)

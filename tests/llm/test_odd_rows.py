@@ -55,3 +55,12 @@ def test_contamination_and_secrets_with_odd_rows(spark):
         assert decontamination.without_contaminated(rows, benchmark).count() == rows.count()
     findings = secret_scan.find_candidates(rows).selectExpr("*", "1 AS label")
     assert secret_scan.scan_secrets(rows, findings).count() == 0
+
+
+def test_rejected_documents_go_with_any_column_names(spark):
+    rows = odd_documents(spark)
+    known = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(9)], "doc_id bigint, quality int")
+    left = rule_ensemble.without_rejected(rows, known)
+    verdicts = {r["doc_id"]: r["predicted"] for r in rule_ensemble.score_quality(rows.where("doc_id IS NOT NULL"), known).collect()}
+    assert left.columns == rows.columns
+    assert {r["doc_id"] for r in left.where("doc_id IS NOT NULL").collect()} == {i for i, kept in verdicts.items() if kept}

@@ -33,8 +33,10 @@ from vigil.llm.inputs import map_batches, read_corpus_table
 #: Split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-#: Encoded parts that a worker remembers before it starts afresh.
-CACHED_PARTS = 400_000
+#: Memory for encoded parts, about, before a worker forgets them and starts afresh.
+CACHED_BYTES = 32_000_000
+#: Memory that a remembered part takes beside its characters and ids.
+PART_BYTES = 200
 TEXTS_AT_ONCE = 100
 
 
@@ -78,6 +80,11 @@ class ByteBpe:
         self.characters = dict(enumerate(byte_characters()))
         self.split = regex.compile(PATTERN).findall
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
+
+    def forget(self) -> None:
+        self.known.clear()
+        self.known_bytes = 0
 
     def _learn(self, parts: set[str]) -> None:
         """Encode new parts; one that is a token itself needs no merges."""
@@ -91,13 +98,14 @@ class ByteBpe:
         mapped = [part.encode().decode("latin-1").translate(self.characters) for part in merged]
         for part, pieces in zip(merged, self.model.encode(mapped, num_threads=1) if mapped else [], strict=True):
             self.known[part] = struct.pack(f"<{len(pieces)}I", *pieces)
+        self.known_bytes += sum(PART_BYTES + len(part) + len(self.known[part]) for part in parts)
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text, in order.  New parts of some texts at a time go to the model together."""
         texts = iter(texts)
         while cut := [self.split(text) for text in islice(texts, TEXTS_AT_ONCE)]:
-            if len(self.known) > CACHED_PARTS:
-                self.known.clear()
+            if self.known_bytes > CACHED_BYTES:
+                self.forget()
             self._learn({part for parts in cut for part in parts if part not in self.known})
             yield from (b"".join(map(self.known.__getitem__, parts)) for parts in cut)
 
@@ -123,6 +131,7 @@ def _mapped(rows: DataFrame, rank_file: str, schema: str, convert) -> DataFrame:
         codec = _codec(shared.value)
         for batch in batches:
             yield convert(codec, batch)
+        codec.forget()  # the worker may wait for its next task for long
 
     return map_batches(rows, run, schema)
 
@@ -141,17 +150,34 @@ def _texts(batch: pa.RecordBatch) -> Iterator[str]:
     return (value.as_py() or "" for value in batch.column("text"))
 
 
+def _id_lists(encoded: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0, *(len(x) // 4 for x in encoded)], dtype="int32")
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), "<u4").astype("int32")))
+
+
 def encode_documents(documents: DataFrame, rank_file: str) -> DataFrame:
     """``documents`` with the ids of each whole ``text`` in ``token_ids``."""
     def convert(codec: ByteBpe, batch: pa.RecordBatch) -> pa.RecordBatch:
-        encoded = list(codec.encode(_texts(batch)))
-        ends = np.cumsum([0, *(len(x) // 4 for x in encoded)], dtype="int32")
-        ids = pa.array(np.frombuffer(b"".join(encoded), "<u4").astype("int32"))
-        return _batch_with(batch, token_ids=pa.ListArray.from_arrays(pa.array(ends), ids))
+        return _batch_with(batch, token_ids=_id_lists(list(codec.encode(_texts(batch)))))
 
     return _mapped(documents, rank_file, _schema_with(documents, token_ids="array<int>"), convert)
 
 
+def encode_and_compare(documents: DataFrame, rank_file: str) -> DataFrame:
+    """``documents`` with ``token_ids``, their number ``n_tokens``, and whether they decode to the very same text.
+
+    Both ways run in one Python worker, so a task needs no second one.
+    """
+    def convert(codec: ByteBpe, batch: pa.RecordBatch) -> pa.RecordBatch:
+        encoded = list(codec.encode(_texts(batch)))
+        exact = [codec.decode(ids) == text.encode() for ids, text in zip(encoded, _texts(batch), strict=True)]
+        sizes = pa.array([len(ids) // 4 for ids in encoded], pa.int32())
+        return _batch_with(batch, token_ids=_id_lists(encoded), n_tokens=sizes, decodes_exactly=pa.array(exact, pa.bool_()))
+
+    schema = _schema_with(documents, token_ids="array<int>", n_tokens="int", decodes_exactly="boolean")
+    return _mapped(documents, rank_file, schema, convert)
+
+
 def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
     """``encoded`` with the bytes of each row's ``token_ids`` in ``decoded``; NULL ids decode to nothing."""
     def convert(codec: ByteBpe, batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -35,7 +35,12 @@ def map_batches(
 ) -> DataFrame:
     """``rows.mapInArrow`` for functions of this package."""
     let_workers_import(rows.sparkSession)
-    return rows.mapInArrow(convert, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from convert(batches)
+        pa.default_memory_pool().release_unused()  # the worker may wait for its next task for long
+
+    return rows.mapInArrow(run, schema)
 
 
 def broadcast_if_few(rows: DataFrame, most: int = 1_000_000) -> DataFrame:

@@ -59,8 +59,8 @@ def trigram_counts(texts: list[bytes]) -> np.ndarray:
 def codewords(languages: int, seed: int = 11) -> np.ndarray:
     """One row of +1 and -1 per language: every split of up to six languages, else the best of some random codes."""
     if languages <= 6:
-        splits = [(1, *rest) for rest in product((1, -1), repeat=languages - 1) if -1 in rest]
-        return np.array(splits, "int8").reshape(-1, languages).T
+        splits = [(1, *rest) for rest in product((1, -1), repeat=max(languages - 1, 0)) if -1 in rest]
+        return np.array(splits, "int8").reshape(len(splits), languages).T
     random = np.random.default_rng(seed)
     bits = 12 * int(np.ceil(np.log2(languages)))
     tries = (np.where(random.random((languages, bits)) < 0.5, 1, -1).astype("int8") for _ in range(200))

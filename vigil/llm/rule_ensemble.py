@@ -153,11 +153,9 @@ def score_quality(documents: DataFrame, labels: DataFrame, max_training_rows: in
 def without_rejected(documents: DataFrame, labels: DataFrame, max_training_rows: int = 50_000) -> DataFrame:
     """``documents``, with all their columns, less those that the classifier rejects."""
     scores = _scored(documents, labels, max_training_rows)
-    rejected = scores.where(F.col("score") < ACCEPT_SCORE).select(
-        F.col("doc_id").alias("_id"), F.col("version").alias("_version")
-    ).distinct().checkpoint()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version"))
-    return documents.join(broadcast_if_few(rejected), same, "left_anti")
+    rejected = scores.where(F.col("score") < ACCEPT_SCORE).select("doc_id", "version").distinct().checkpoint()
+    same = F.col("own.doc_id").eqNullSafe(F.col("rejected.doc_id")) & (F.xxhash64("own.text") == F.col("rejected.version"))
+    return documents.alias("own").join(broadcast_if_few(rejected).alias("rejected"), same, "left_anti")
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
