@@ -165,3 +165,9 @@ def test_clusters_match_union_find(spark):
         groups.setdefault(find(u), []).append(u)
     expected = {u: (min(g), len(g)) for g in groups.values() for u in g}
     assert got == expected
+
+
+def test_a_chain_of_users_is_one_cluster(spark):
+    rows = [login(i, at(), user=f"U{(i + 1) // 2:03d}", ip=f"ip{i // 2}") for i in range(600)]
+    found = auth.shared_ip_account_clusters(auth_df(spark, rows)).collect()
+    assert len(found) == 301 and {(r["cluster_id"], r["cluster_size"]) for r in found} == {("U000", 301)}

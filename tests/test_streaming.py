@@ -85,3 +85,20 @@ def test_insider_flags_follow_the_roster(spark):
     access_df(spark, rows[6:7]).coalesce(1).write.parquet(f"{folder}/part=1")
     assert check(rows[:7], [9, 18, 9]) == {"EMP-1"}
     assert check(rows[:7], [9, 9, 18]) == {"EMP-2"}
+
+
+def test_rolling_alerts_are_only_added(spark):
+    # Made-up failures in shuffled order, with repeated lines and a restart after every file.
+    rng = random.Random(3)
+    rows = [login(i, at(seconds=rng.randrange(1500), days=i % 2), ip=f"{i % 3}", status="Failed") for i in range(300)]
+    rows += rows[:20]
+    rng.shuffle(rows)
+    folder, root = tempfile.mkdtemp(prefix="arrivals-", dir="/tmp"), tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    before = auth_df(spark, []).select("login_id", "ip_address", "user_id", "timestamp")
+    for part in range(4):
+        auth_df(spark, rows[part * 80:(part + 1) * 80]).coalesce(1).write.parquet(f"{folder}/part={part}")
+        alerts = streams.rolling_brute_force_alerts(spark, folder, root)
+        seen = auth.rolling_brute_force(auth_df(spark, rows[:(part + 1) * 80])).drop("failures_5m")
+        assert _same(alerts, seen) and before.exceptAll(alerts).count() == 0
+        before = spark.createDataFrame(alerts.collect(), alerts.schema)
+    assert before.count() > 20

@@ -20,7 +20,7 @@ more than once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions import (
@@ -142,35 +142,38 @@ def auth_threat_flags(
     return travel.unionByName(failed).unionByName(rest)
 
 
-def rolling_brute_force(logs: DataFrame, threshold: int = 15, window_seconds: int = 300,
-                        status: str = FAILED) -> DataFrame:
-    """Failed attempts from an address with more than ``threshold`` failures in the window ending at them.
+def considered_failures(logs: DataFrame, status: str = FAILED) -> DataFrame:
+    """``login_id, ip_address, user_id, timestamp`` of the dated failures with an address."""
+    return _failed(logs, status).where(F.col("timestamp").isNotNull()).select("login_id", "ip_address", "user_id", "timestamp")
+
+
+def failures_up_to(failures: DataFrame, window_seconds: int, **counted: Column) -> DataFrame:
+    """Per address and instant, how many failures fall into ``[instant - window, instant]``, both ends included.
 
-    The window is ``[ts - window, ts]``, both ends inclusive, repeats counted.  Rows
-    are partitioned by (address, window-sized time bucket); each bucket also receives
-    shadow copies of the previous bucket's rows, and a RANGE window counts real and
-    shadow rows.  Every row is copied once, no pairs are formed, and an attacking
-    address's history is spread over many buckets instead of one task.
+    Every name in ``counted`` becomes a column that counts the rows for which its condition
+    holds.  Rows are first counted per instant, so a burst of any size costs no more than its
+    duration.  Instants are then dealt by address and window-sized time bucket; each bucket
+    also receives shadow copies of the previous bucket's counts, and no pairs are formed.
     """
     micros = window_seconds * 1_000_000
     t = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("timestamp"))
-    rows = (
-        _failed(logs, status)
-        .where(F.col("timestamp").isNotNull())
-        .select("login_id", "ip_address", "user_id", "timestamp", t.alias("_t"))
-        .withColumn("_b", F.floor(F.col("_t") / micros).cast("long"))
-        .withColumn("_real", F.lit(True))
-    )
-    shadows = rows.select(
-        "ip_address", "_t", (F.col("_b") + 1).alias("_b"), F.lit(False).alias("_real")
-    )
+    instants = failures.groupBy("ip_address", "timestamp").agg(*(F.count_if(c).alias(name) for name, c in counted.items()))
+    rows = instants.withColumn("_t", t).withColumn("_b", F.floor(F.col("_t") / micros).cast("long")).withColumn("_real", F.lit(True))
+    shadows = rows.withColumn("_b", F.col("_b") + 1).withColumn("_real", F.lit(False))
     frame = Window.partitionBy("ip_address", "_b").orderBy("_t").rangeBetween(-micros, 0)
-    counted = rows.unionByName(shadows, allowMissingColumns=True).withColumn(
-        "failures_5m", F.count(F.lit(1)).over(frame)
-    )
-    return counted.where(F.col("_real") & (F.col("failures_5m") > threshold)).select(
-        "login_id", "ip_address", "user_id", "timestamp", "failures_5m"
-    )
+    summed = rows.unionByName(shadows).select("ip_address", "timestamp", "_real", *(F.sum(name).over(frame).alias(name) for name in counted))
+    return summed.where("_real").drop("_real")
+
+
+def rolling_brute_force(logs: DataFrame, threshold: int = 15, window_seconds: int = 300,
+                        status: str = FAILED) -> DataFrame:
+    """Failed attempts from an address with more than ``threshold`` failures in the window ending at them.
+
+    The window is ``[ts - window, ts]``, both ends inclusive, repeats counted.
+    """
+    failures = considered_failures(logs, status)
+    above = failures_up_to(failures, window_seconds, failures_5m=F.lit(True)).where(F.col("failures_5m") > threshold)
+    return failures.join(above, ["ip_address", "timestamp"]).select("login_id", "ip_address", "user_id", "timestamp", "failures_5m")
 
 
 def approx_brute_force_ips(logs: DataFrame, threshold: int = 15, eps: float = 0.001, depth: int = 7,
@@ -208,9 +211,11 @@ def approx_distinct_users_per_ip(logs: DataFrame, rsd: float = 0.01, status: str
 def shared_ip_account_clusters(logs: DataFrame) -> DataFrame:
     """Users linked through shared source addresses: smallest user id of the cluster and its size.
 
-    Users whose addresses are all unshared form clusters of one.
+    Users whose addresses are all unshared or unknown form clusters of one.
     """
-    components = bipartite_components(logs.select("user_id", "ip_address"), "user_id", "ip_address")
+    linked = bipartite_components(logs.select("user_id", "ip_address"), "user_id", "ip_address")
+    users = logs.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    components = users.join(linked, "user_id", "left").withColumn("component", F.coalesce("component", "user_id"))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return components.join(sizes, "component").select(
         "user_id", F.col("component").alias("cluster_id"), "cluster_size"

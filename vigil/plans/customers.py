@@ -156,6 +156,11 @@ def _segment(rules: dict[str, F.Column]) -> F.Column:
     )
 
 
+def segment_of(p75: F.Column) -> F.Column:
+    """The segment by ``lifetime_value_myr``, ``recency_days`` and ``account_age_days``, above or below the cut-off ``p75``."""
+    return _segment(_segment_rules(p75))
+
+
 def _materialized_enriched(ledger: DataFrame, profiles: DataFrame) -> DataFrame:
     shared_root(ledger.sparkSession)
     return rfm_enriched(ledger, profiles, keep_cents=True).checkpoint(eager=True)

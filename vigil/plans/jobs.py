@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.operators import scenarios
-from vigil.plans import auth, customers, insider, reports
+from vigil.plans import auth, customers, insider, lifecycle, reports, takeovers
 from vigil.session import job_folder, shared_root
 from vigil.sources import read_table
 from vigil.sources.files import (
@@ -87,6 +87,13 @@ def run_rolling_brute_force(spark: SparkSession, root: str) -> DataFrame:
     return auth.rolling_brute_force(read_table(spark, root, "auth_logs"))
 
 
+def run_account_takeover_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Attacks per source address and the accounts they got into, over current and past logins."""
+    columns = ["timestamp", "user_id", "ip_address", "login_status"]
+    logs = read_table(spark, root, "auth_logs").select(columns).union(read_table(spark, root, "past_logins").select(columns))
+    return takeovers.account_takeover_cases(logs)
+
+
 def run_approx_brute_force_ips(spark: SparkSession, root: str) -> DataFrame:
     return auth.approx_brute_force_ips(read_table(spark, root, "auth_logs"))
 
@@ -289,6 +296,16 @@ def run_order_ledger_entries_by_time(spark: SparkSession, root: str) -> DataFram
     return _sorted_export(spark, read_table(spark, root, "ledger_entries"), "ledger_entries_by_time", order)
 
 
+def run_segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every account's segment at every month's end, and count the moves between segments."""
+    segments = _publish(spark, lifecycle.monthly_segments(*_ledger_profiles(spark, root)), "monthly_segments")
+    return lifecycle.segment_migration(segments)
+
+
+def run_cohort_value_curves(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.cohort_value_curves(*_ledger_profiles(spark, root))
+
+
 # --- across analyses ---------------------------------------------------------------
 
 def run_label_summary(spark: SparkSession, root: str) -> DataFrame:

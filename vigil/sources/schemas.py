@@ -88,9 +88,18 @@ ACCOUNT_LABELS = T.StructType(
     ]
 )
 
+
+def with_column(schema: T.StructType, name: str, data_type: T.DataType) -> T.StructType:
+    """A copy of ``schema`` with one more nullable column at the end."""
+    return T.StructType(list(schema.fields) + [T.StructField(name, data_type)])
+
+
+PAST_LOGINS = with_column(AUTH_LOGS, "threat_type", T.StringType())
+
 TABLES: dict[str, T.StructType] = {
     "auth_logs": AUTH_LOGS,
     "login_labels": LOGIN_LABELS,
+    "past_logins": PAST_LOGINS,
     "hr_roster": HR_ROSTER,
     "access_logs": ACCESS_LOGS,
     "system_entitlements": SYSTEM_ENTITLEMENTS,
@@ -98,8 +107,3 @@ TABLES: dict[str, T.StructType] = {
     "ledger_entries": LEDGER_ENTRIES,
     "account_labels": ACCOUNT_LABELS,
 }
-
-
-def with_column(schema: T.StructType, name: str, data_type: T.DataType) -> T.StructType:
-    """A copy of ``schema`` with one more nullable column at the end."""
-    return T.StructType(list(schema.fields) + [T.StructField(name, data_type)])

@@ -19,6 +19,7 @@ from vigil.operators.quantiles import exact_group_median_mad
 from vigil.sources.files import read_text, write_table, write_text_atomically
 from vigil.sources.schemas import ACCESS_LOGS, AUTH_LOGS, LEDGER_ENTRIES
 from vigil.streaming.login_state import IncrementalLoginFlags
+from vigil.streaming.rolling_alerts import ALERTS, RollingAlerts
 from vigil.streaming.state import BucketedRecompute, DateBatches, hash_bucket
 
 
@@ -80,6 +81,13 @@ def brute_force_window_alerts(spark: SparkSession, folder: str, root: str, thres
     )
 
 
+def rolling_brute_force_alerts(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Failed logins with more than 15 failures of their address in the five minutes up to them; alerts are only added."""
+    alerts = RollingAlerts(f"{root}/state")
+    _run(arrival_stream(spark, folder, AUTH_LOGS).writeStream.foreachBatch(alerts), f"{root}/checkpoint")
+    return _read_or_empty(spark, alerts.root, lambda: alerts.read_alerts(spark), ALERTS)
+
+
 def incremental_auth_flags(spark: SparkSession, folder: str, root: str, buckets: int = 8) -> IncrementalLoginFlags:
     """Keep the flagged login table equal to the full analysis over all lines received so far.
 
