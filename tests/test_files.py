@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from vigil.sources.files import ingest_csv, read_csv_typed, read_text, write_csv, write_text_atomically
+from vigil.sources.files import ingest_csv, ingest_csv_layouts, read_csv_typed, read_text, write_csv, write_text_atomically
 from vigil.sources.schemas import AUTH_LOGS, LEDGER_ENTRIES
 
 
@@ -39,7 +39,27 @@ def test_ingest_quarantines_bad_lines(spark):
     good, bad = ingest_csv(spark, folder, LEDGER_ENTRIES)
     assert sorted(r["transaction_id"] for r in good.collect()) == ["t1", "t2"]
     assert good.where(F.col("transaction_id") == "t2").first()["transaction_type"] is None
-    assert bad.count() == 4
+    assert sorted(r["raw_line"] for r in bad.collect()) == sorted(text.split("\n")[3:])
+
+
+def test_layouts_may_differ_and_quarantine_keeps_the_original_text(spark):
+    # Made-up exports: another order, no type, a column more with bad lines, and one without amounts.
+    folder = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
+    bad_lines = ['"t4","A ""x""\nsecond, line",b,2025-01-01 08:00:00,"Top-Up",ten', "t5,A,b,2025-01-01 08:00:00,,1.00,more", "t6,A,b,,,1.00,more,", '"t7",A']
+    files = {
+        "a": "amount_myr,transaction_type,timestamp,account_id,transaction_id\n1.00,Top-Up,2025-01-01 08:00:00,A,t1\n",
+        "b": "transaction_id,account_id,timestamp,amount_myr\nt2,A,2025-01-01 08:00:00,2.00\n",
+        "c": "\n".join(["transaction_id,account_id,branch,timestamp,transaction_type,amount_myr", 't3,"",x,2025-01-01 08:00:00,,', *bad_lines, ""]),
+        "d": "transaction_id,account_id,timestamp\nt8,A,2025-01-01 08:00:00\n", "e": "",
+    }
+    for name, text in files.items():
+        with open(f"{folder}/{name}.csv", "w") as f:
+            f.write(text)
+    good, bad, rejected = ingest_csv_layouts(spark, folder, LEDGER_ENTRIES, optional=["transaction_type"])
+    rows = {r["transaction_id"]: (r["account_id"], r["transaction_type"], r["amount_myr"] and float(r["amount_myr"])) for r in good.collect()}
+    assert rows == {"t1": ("A", "Top-Up", 1.0), "t2": ("A", None, 2.0), "t3": ("", None, None)}
+    assert sorted(r["raw_line"] for r in bad.collect()) == sorted(bad_lines)
+    assert [(file.rsplit("/", 1)[1], names) for file, names in rejected.items()] == [("d.csv", ["amount_myr"])]
 
 
 def _ingest_text(spark, text, schema):

@@ -24,6 +24,7 @@ from vigil.sources.files import (
     current_tables,
     publish_tables,
     ingest_csv,
+    ingest_csv_layouts,
     read_csv_typed,
     write_csv,
     write_sorted,
@@ -380,6 +381,21 @@ def run_ingest_csv(spark: SparkSession, csv_path: str, name: str, out_folder: st
     return spark.read.parquet(f"{out}/typed")
 
 
+def run_ingest_ledger_exports(spark: SparkSession, csv_path: str, out_folder: str | None = None) -> DataFrame:
+    """Load ledger exports of different column layouts into one typed table.
+
+    Writes ``typed``, ``quarantine`` and ``rejected`` (file and missing column) under
+    ``out_folder``; exports without a transaction type get NULL there.
+    """
+    good, bad, rejected = ingest_csv_layouts(spark, csv_path, TABLES["ledger_entries"], optional=["transaction_type"])
+    out = out_folder or job_folder(spark, "ingest_ledger_exports")
+    write_table(good, f"{out}/typed")
+    write_table(bad, f"{out}/quarantine")
+    missing = [(file, name) for file, names in rejected.items() for name in names]
+    write_table(spark.createDataFrame(missing, "file string, missing_column string"), f"{out}/rejected")
+    return spark.read.parquet(f"{out}/typed")
+
+
 # --- learned models ----------------------------------------------------------------
 
 def run_churn_behavior_classifier(spark: SparkSession, root: str) -> DataFrame:

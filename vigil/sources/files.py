@@ -8,9 +8,12 @@ fields are NULL; texts such as ``None`` or ``NA`` stay text.
 
 from __future__ import annotations
 
+import csv
 import json
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +26,9 @@ CORRUPT = "_corrupt_record"
 # strings, so that only truly empty fields become NULL.
 EMPTY_MARK = "\u0000vigil-empty\u0000"
 
+#: Fields that are read beyond those of the header.
+SPARE_FIELDS = 8
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -57,10 +63,8 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return _unmark_empty(spark.read.schema(schema).options(**opts).csv(path), schema)
 
 
-def _valid(field: T.StructField) -> tuple[F.Column, F.Column]:
-    """(typed value, parse failure) for one all-text CSV field."""
-    raw = F.col(field.name)
-    dtype = field.dataType
+def _valid(raw: F.Column, dtype: T.DataType) -> tuple[F.Column, F.Column]:
+    """(typed value, parse failure) for one CSV field read as text."""
     if isinstance(dtype, T.StringType):
         return raw, F.lit(False)
     if isinstance(dtype, (T.LongType, T.IntegerType)):
@@ -85,57 +89,95 @@ def _valid(field: T.StructField) -> tuple[F.Column, F.Column]:
     return typed, failed
 
 
-def ingest_csv(
+def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The column names in the first line of a CSV file; none for an empty file."""
+    fs, target, jvm = _fs(spark, path)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark.sparkContext._jsc.hadoopConfiguration()).getCodec(target)
+    stream = fs.open(target)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    line = reader.readLine()
+    reader.close()
+    return tuple(next(csv.reader([line.removeprefix("\ufeff")]), ())) if line else ()
+
+
+def _read_layout(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
+    """The fields ``_0, _1, ...`` of each record as text, and the record as it stands in the file as ``raw_line``.
+
+    The reader hands out the original text of a record only if its fields don't fit the
+    schema, so the schema has some fields more than the header.  Only for a record with
+    exactly ``SPARE_FIELDS`` too many is the text put together again from its fields.
+    """
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in [*(f"_{i}" for i in range(width + SPARE_FIELDS)), CORRUPT]])
+    opts = dict(CSV_OPTIONS, multiLine="true", mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT, emptyValue=EMPTY_MARK,
+                columnPruning="false")
+    opts.pop("timestampNTZFormat")
+    rows = _unmark_empty(spark.read.schema(schema).options(**opts).csv(paths), schema)
+    fields = F.to_csv(F.struct(*(f"_{i}" for i in range(width + SPARE_FIELDS))), {"quote": '"', "escape": '"'})
+    return rows.withColumn("raw_line", F.coalesce(CORRUPT, fields)).withColumn("_too_many", F.col(CORRUPT).isNull())
+
+
+def ingest_csv_layouts(
     spark: SparkSession,
     path: str | Sequence[str],
     schema: T.StructType,
     nan_to_null: Sequence[str] = (),
-) -> tuple[DataFrame, DataFrame]:
-    """Parse CSV files against a declared schema; return (typed rows, quarantined lines).
+    optional: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame, dict[str, list[str]]]:
+    """Parse CSV files whose columns may differ; return (typed rows, quarantined lines, rejected files).
+
+    Every value lands in the column that its own file's header names; other columns are
+    ignored, and ``optional`` ones that a file lacks are NULL.  A file without any other
+    column is left out as a whole and listed with the names that it lacks.
 
     Fields are first read as text, so nothing is inferred or silently rounded; each
     field is then checked against its declared type (integers must be integral,
     decimals may not carry more places than the scale, timestamps must match the
     format).  A line with the wrong number of fields, or any field that does not
-    parse, goes to the quarantine with its text (``raw_line``) and a ``reason``.
+    parse, goes to the quarantine with its original text (``raw_line``) and a ``reason``.
     ``nan_to_null`` names double columns whose NaN becomes NULL.
-
-    Columns are found by the names in the header, in any order; other columns are ignored.
-    A missing column, or a file whose header differs from that of the others, is an error.
     """
-    opts = dict(CSV_OPTIONS, multiLine="true", mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT,
-                emptyValue=EMPTY_MARK, enforceSchema="false")
-    opts.pop("timestampNTZFormat")
-    paths = path if isinstance(path, str) else list(path)
-    header = spark.read.options(**opts).csv(paths).columns or schema.fieldNames()
-    if missing := set(schema.fieldNames()) - set(header):
-        raise ValueError(f"columns missing from the header of {path}: {sorted(missing)}")
-    text_schema = T.StructType([T.StructField(name, T.StringType()) for name in [*header, CORRUPT]])
-    raw = spark.read.schema(text_schema).options(**opts).csv(paths)
-    raw = _unmark_empty(raw, text_schema)
-
-    typed_cols, failures = [], []
-    for field in schema.fields:
-        typed, failed = _valid(field)
-        if field.name in nan_to_null:
-            typed = F.nanvl(typed, F.lit(None).cast("double"))
-        typed_cols.append(typed.alias(field.name))
-        failures.append(F.when(failed, F.lit(field.name)))
-    bad_fields = F.concat_ws(",", *failures)
-    parsed = raw.select(
-        *typed_cols,
-        F.col(CORRUPT),
-        bad_fields.alias("_bad"),
-        F.to_csv(F.struct(*[F.col(f"`{name}`") for name in header]), {"quote": '"', "escape": '"'}).alias("_text"),
-    )
-    good = parsed.where(F.col(CORRUPT).isNull() & (F.col("_bad") == "")).select(*schema.fieldNames())
-    quarantine = parsed.where(F.col(CORRUPT).isNotNull() | (F.col("_bad") != "")).select(
-        F.coalesce(F.col(CORRUPT), F.col("_text")).alias("raw_line"),
-        F.when(F.col(CORRUPT).isNotNull(), F.lit("field count")).otherwise(
-            F.concat(F.lit("bad value: "), F.col("_bad"))
-        ).alias("reason"),
-    )
-    return good, quarantine
+    files = spark.read.text(path if isinstance(path, str) else list(path)).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(lambda file: _header(spark, file), files))
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    rejected = {}
+    for file, header in zip(files, headers, strict=True):
+        missing = [name for name in schema.fieldNames() if name not in header and name not in optional]
+        if header and missing:
+            rejected[file] = missing
+        elif header:
+            layouts.setdefault(header, []).append(file)
+
+    parsed = []
+    for header, paths in layouts.items():
+        rows = _read_layout(spark, paths, len(header))
+        typed, failures = [], []
+        for field in schema.fields:
+            text = F.col(f"_{header.index(field.name)}") if field.name in header else F.lit(None).cast("string")
+            value, failed = _valid(text, field.dataType)
+            if field.name in nan_to_null:
+                value = F.nanvl(value, F.lit(None).cast("double"))
+            typed.append(value.cast(field.dataType).alias(field.name))
+            failures.append(F.when(failed, F.lit(field.name)))
+        unquoted = F.regexp_replace("raw_line", '"[^"]*"', "")
+        n_fields = F.char_length(unquoted) - F.char_length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
+        bad = F.concat_ws(",", *failures)
+        reason = F.when(F.col("_too_many") | (n_fields != len(header)), F.lit("field count")).when(bad != "", F.concat(F.lit("bad value: "), bad))
+        parsed.append(rows.select(F.struct(*typed).alias("row"), "raw_line", reason.alias("reason")))
+    if not parsed:
+        return spark.createDataFrame([], schema), spark.createDataFrame([], "raw_line string, reason string"), rejected
+    every = reduce(DataFrame.union, parsed)
+    return every.where("reason IS NULL").select("row.*"), every.where("reason IS NOT NULL").select("raw_line", "reason"), rejected
+
+
+def ingest_csv(
+    spark: SparkSession, path: str | Sequence[str], schema: T.StructType, nan_to_null: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """``ingest_csv_layouts`` for files that must all have every column: a missing one is an error."""
+    good, bad, rejected = ingest_csv_layouts(spark, path, schema, nan_to_null)
+    if rejected:
+        raise ValueError(f"columns missing from the header: {rejected}")
+    return good, bad
 
 
 def write_sorted(df: DataFrame, path: str, order: Sequence[F.Column]) -> None:
