@@ -13,7 +13,7 @@ import tiktoken
 from llm.rows import documents, words
 from pyspark.sql import functions as F
 
-from vigil.llm import byte_bpe, decontamination, line_dedup, nearest_examples, secret_scan, signature_trees
+from vigil.llm import byte_bpe, chat_windows, decontamination, line_dedup, nearest_examples, secret_scan, signature_trees
 from vigil.llm.chat_windows import CONTROL_STRINGS, format_windows, read_back, window_digests
 from vigil.llm.statistics import SYMBOLS, text_statistics
 
@@ -238,6 +238,23 @@ def test_windows_repeat_all_history_that_fits(spark):
     assert [t["i"] for t in few.where("window = 1").first()["turns"] if t["repeated"]] == [0, 1, 2]
 
 
+def test_windows_keep_to_their_budget(spark):
+    # Made-up chats with a long system turn, some in Chinese.
+    said = ["long words here " * 40, "\u4f60\u597d\u4e16\u754c" * 12, "short", "{1: 23}" * 9]
+    rows = [(c, t, "system" if t == 0 else ("user", "assistant")[t % 2], said[0] if t == 0 else said[1 + (c + t * t) % 3]) for c in range(4) for t in range(60)]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    sizes = {(r["conv_id"], r["turn"]): r["n"] for r in turns.select("conv_id", "turn", chat_windows.count_tokens(F.col("text")).alias("n")).collect()}
+    windows = format_windows(turns, budget=600).checkpoint()
+    for row in windows.collect():
+        assert row["turns"][0]["i"] == 0 and sum(sizes[row["conv_id"], t["i"]] for t in row["turns"]) <= 600
+    found = {r["conv_id"]: r for r in window_digests(windows).collect()}
+    for c in range(4):
+        own = [row for row in rows if row[0] == c]
+        loss = "".join(text for *_, role, text in own if role == "assistant")
+        assert found[c]["turns_sha256"] == hashlib.sha256("".join(f"{role}\n{text}\n" for *_, role, text in own).encode()).hexdigest()
+        assert (found[c]["loss_chars"], found[c]["loss_sha256"]) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
+
+
 def test_null_texts_have_no_words():
     found = signature_trees.words_of(pa.array([None, "", "a b"]))
     assert found.ends.tolist() == [0, 0, 0, 2]

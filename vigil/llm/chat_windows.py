@@ -4,7 +4,8 @@ A conversation is cut into windows of whole turns.  Running sums of turn tokens
 cuts: a window takes turns for as long as they fit its budget, after the leading system turn,
 which every window keeps, and as many turns of the history before it as fit a small share of
 the budget.  Each assistant turn is a target in exactly one window; where it is repeated as
-history it is masked.  A single turn that is larger than the budget gets a window of its own.
+history it is masked.  All turns of a window together keep to the budget.  Only a turn that is
+too large for it gets a window of its own, with the system turn but without history.
 
 Turns are marked by ``<|im_start|>role``, a line break, the text and ``<|im_end|>``.  Control
 strings inside roles and texts are broken up by a backslash, backslashes are doubled, and
@@ -41,8 +42,13 @@ def unescape(text: Column) -> Column:
 
 
 def count_tokens(text: Column) -> Column:
-    """An estimate that needs no tokenizer: a token for every four bytes, and four for the marks of the turn."""
-    return F.ceil(F.octet_length(text) / 4) + 4
+    """An estimate that needs no tokenizer, and four tokens for the marks of the turn.
+
+    Four letters or spaces make a token.  Any other byte may be one of its own: digits and
+    symbols often are, and so are parts of letters in scripts that a vocabulary hardly covers.
+    """
+    other = F.octet_length(F.regexp_replace(text, "[A-Za-z ]+", ""))
+    return F.ceil((F.octet_length(text) - other) / 4) + other + 4
 
 
 def format_turn(turn: Column) -> Column:
@@ -51,17 +57,25 @@ def format_turn(turn: Column) -> Column:
 
 
 def _spans(turns: Column, budget: int) -> Column:
-    """``first, past, next`` for each window: its first repeated turn, its first new turn and the turn after its last."""
+    """``first, past, next`` for each window: its first repeated turn, its first new turn and the turn after its last.
+
+    New turns have ``budget`` tokens, less those of the system turn wherever that is repeated.
+    """
     kind = "struct<spans:array<struct<first:int,past:int,next:int>>,past:int,used:bigint>"
 
+    opening = F.get(turns, F.lit(0))
+    retained = F.when(opening["role"] == "system", opening["tokens"]).otherwise(0)
+    room = lambda state: F.lit(budget) - F.when(state["past"] > 0, retained).otherwise(0)
+
     def close(state: Column, upto: Column) -> Column:
         """The spans with the open window closed before turn ``upto``."""
-        past = state["past"]
-        first = F.get(turns, past)["reach"]
+        past, last = state["past"], F.get(turns, upto - 1)
+        fits = last["before"] + last["tokens"] - state["used"] <= room(state)
+        first = F.when(fits, F.get(turns, past)["reach"]).otherwise(past)
         return F.array_append(state["spans"], F.struct(first.alias("first"), past.alias("past"), upto.alias("next")))
 
     def add(state: Column, turn: Column) -> Column:
-        full = (turn["before"] + turn["tokens"] - state["used"] > budget) & (turn["i"] > state["past"])
+        full = (turn["before"] + turn["tokens"] - state["used"] > room(state)) & (turn["i"] > state["past"])
         return F.when(full, F.struct(
             close(state, turn["i"]).alias("spans"), turn["i"].alias("past"), turn["before"].alias("used")
         ).cast(kind)).otherwise(state)
