@@ -228,13 +228,14 @@ def test_windows_repeat_all_history_that_fits(spark):
     # Made-up chats of short turns, with and without a system turn.
     rows = [(c, t, "system" if c == t == 0 else ("user", "assistant")[t % 2], "x" * (t * 7 % 20)) for c in range(2) for t in range(400)]
     tokens = [-(-(t * 7 % 20) // 4) + 4 for t in range(400)]
-    windows = format_windows(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"), budget=1600).collect()
+    given = F.ceil(F.length("text") / 4) + 4
+    windows = format_windows(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"), budget=1600, tokens=given).collect()
     assert len(windows) == 6
     for row in windows:
         past = next(t["i"] for t in row["turns"] if not t["repeated"] and (t["i"] or not row["window"]))
         fits = [i for i in range(past) if sum(tokens[i:past]) <= 400 or (i == 0 and row["conv_id"] == 0)]
         assert [t["i"] for t in row["turns"] if t["repeated"]] == fits
-    few = format_windows(spark.createDataFrame(rows[400:406], "conv_id bigint, turn bigint, role string, text string"), budget=40, history_share=0.5)
+    few = format_windows(spark.createDataFrame(rows[400:406], "conv_id bigint, turn bigint, role string, text string"), budget=40, history_share=0.5, tokens=given)
     assert [t["i"] for t in few.where("window = 1").first()["turns"] if t["repeated"]] == [0, 1, 2]
 
 
@@ -244,9 +245,9 @@ def test_windows_keep_to_their_budget(spark):
     rows = [(c, t, "system" if t == 0 else ("user", "assistant")[t % 2], said[0] if t == 0 else said[1 + (c + t * t) % 3]) for c in range(4) for t in range(60)]
     turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
     sizes = {(r["conv_id"], r["turn"]): r["n"] for r in turns.select("conv_id", "turn", chat_windows.count_tokens(F.col("text")).alias("n")).collect()}
-    windows = format_windows(turns, budget=600).checkpoint()
+    windows = format_windows(turns, budget=900).checkpoint()
     for row in windows.collect():
-        assert row["turns"][0]["i"] == 0 and sum(sizes[row["conv_id"], t["i"]] for t in row["turns"]) <= 600
+        assert row["turns"][0]["i"] == 0 and sum(sizes[row["conv_id"], t["i"]] for t in row["turns"]) <= 900
     found = {r["conv_id"]: r for r in window_digests(windows).collect()}
     for c in range(4):
         own = [row for row in rows if row[0] == c]

@@ -42,13 +42,14 @@ def unescape(text: Column) -> Column:
 
 
 def count_tokens(text: Column) -> Column:
-    """An estimate that needs no tokenizer, and four tokens for the marks of the turn.
+    """A cautious estimate that needs no tokenizer, and four tokens for the marks of the turn.
 
-    Four letters or spaces make a token.  Any other byte may be one of its own: digits and
-    symbols often are, and so are parts of letters in scripts that a vocabulary hardly covers.
+    Two letters or spaces make a token, so that unusual words are not counted too low.  Any
+    other byte may be one of its own: digits and symbols often are, and so are parts of letters
+    in scripts that a vocabulary hardly covers.
     """
     other = F.octet_length(F.regexp_replace(text, "[A-Za-z ]+", ""))
-    return F.ceil((F.octet_length(text) - other) / 4) + other + 4
+    return F.ceil((F.octet_length(text) - other) / 2) + other + 4
 
 
 def format_turn(turn: Column) -> Column:
@@ -84,16 +85,19 @@ def _spans(turns: Column, budget: int) -> Column:
     return let(F.aggregate(turns, start, add), lambda last: close(last, F.size(turns)))
 
 
-def format_windows(conversations: DataFrame, budget: int = 2048, history_share: float = 0.25) -> DataFrame:
+def format_windows(
+    conversations: DataFrame, budget: int = 2048, history_share: float = 0.25, tokens: Column | None = None
+) -> DataFrame:
     """Training windows of ``conversations`` (``conv_id, turn, role, text``).
 
+    ``tokens`` gives the size of each turn, at least 1, where it is known better than by ``count_tokens``.
     Returns ``conv_id, window, text, turns``, where ``turns`` lists for every turn in the text
     its number, its ``start`` and ``length`` in code points and whether it is ``repeated``
     from an earlier window or a ``target`` of the loss.
     """
-    turns = conversations.select(
-        "conv_id", "turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text"))
-    ).withColumn("tokens", count_tokens(F.col("text")))
+    text = F.coalesce("text", F.lit(""))
+    size = (count_tokens(text) if tokens is None else tokens).cast("long")
+    turns = conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), text.alias("text"), size.alias("tokens"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
     summed = turns.select(
         "conv_id", "role", "text", "tokens", (F.sum("tokens").over(order) - F.col("tokens")).alias("before"),
