@@ -36,3 +36,10 @@ def test_segment_plan_broadcasts_only_one_row_scalars(spark, data_dir):
     assert "CartesianProduct" not in text
     # The p75 cut-off reaches the account rows as a one-row broadcast.
     assert "BroadcastNestedLoopJoin" in text
+
+
+def test_previous_logins_are_read_and_shuffled_once(spark, data_dir):
+    travel = auth.login_travel_metrics(Tables(spark, f"{data_dir}/sf0.001").auth_logs)
+    travel.collect()
+    final = plan(travel).split("Initial Plan")[0]
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final and "SortAggregate" not in final

@@ -102,3 +102,21 @@ def test_rolling_alerts_are_only_added(spark):
         assert _same(alerts, seen) and before.exceptAll(alerts).count() == 0
         before = spark.createDataFrame(alerts.collect(), alerts.schema)
     assert before.count() > 20
+
+
+def test_only_employees_with_new_transfers_get_new_baselines(spark):
+    from builders import access, access_df, employee, roster_df
+    from vigil.plans import insider
+
+    # Made-up downloads; the second file holds transfers of one employee and a mere look by another.
+    sizes = [150, 160, 170, 155, 900]
+    rows = [access(i, at(minutes=i), employee=f"EMP-{i % 3}", nbytes=sizes[i % 5] * 1_000_000) for i in range(30)]
+    later = [access(100 + i, at(days=1), employee="EMP-1", nbytes=900_000_000) for i in range(12)] + [
+        access(200, at(days=1), employee="EMP-2", action="View", nbytes=1)]
+    folder, root = tempfile.mkdtemp(prefix="access-", dir="/tmp"), tempfile.mkdtemp(prefix="insider-", dir="/tmp")
+    roster = roster_df(spark, [employee(f"EMP-{i}", 0, 24) for i in range(3)])
+    for part, (new, seen) in enumerate([(rows, rows), (later, rows + later)]):
+        access_df(spark, new).coalesce(1).write.parquet(f"{folder}/part={part}")
+        flags = streams.maintained_insider_flags(spark, folder, lambda: roster, root, buckets=1)
+        assert _same(flags, insider.insider_threat_flags(access_df(spark, seen), roster))
+    assert [r["employee_id"] for r in spark.read.parquet(f"{root}/baselines/batch=1").collect()] == ["EMP-1"]

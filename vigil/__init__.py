@@ -15,7 +15,7 @@ names and thresholds are keyword arguments.  Sub-packages:
 ``functions``  column expressions (distance, elapsed time, robust scores, labels)
 ``operators``  reusable distributed operators (exact and approximate group
                quantiles, bucketed previous-row lookup, connected components,
-               count sketches, sorted export, scenario injection)
+               scenario injection)
 ``plans``      the analyses and their reports
 ``streaming``  Structured Streaming and incremental (batch-upsert) variants
 """

@@ -1,2 +1,2 @@
 """Distributed operators: exact and approximate group quantiles, bucketed previous-row lookup,
-NULL-safe joins, count-min sketch, connected components and planted scenarios."""
+NULL-safe joins, connected components and planted scenarios."""

@@ -5,15 +5,14 @@ to one task, so one very active account (or a shared service identity) becomes a
 single-task bottleneck.  ``previous_in_order`` splits each key's rows into time
 buckets and stitches bucket boundaries:
 
-1. per (key, bucket), the bucket's last row in order is found with ``max_by`` and
-   map-side partial aggregation;
-2. a window over that small per-(key, bucket) table gives each bucket the last row
-   of the key's previous non-empty bucket;
-3. that row is prepended to its bucket as a seed, and ``lag`` runs over
-   ``(key, bucket)`` partitions; seeds are dropped afterwards.
-
-The result equals a per-key ``lag`` in the order ``ts`` (NULLs last) then
-``tiebreak`` columns (each ascending, NULLs last).
+1. rows are shuffled and sorted once, by (key, bucket).  ``lag`` gives every row but the
+   first of its bucket the row before it;
+2. the first and last rows of all buckets, at most two per key and bucket, go through a
+   second window by key, where the first row of a bucket finds the last row of the
+   key's previous non-empty bucket.
+
+Both steps read the same shuffled rows.  The result equals a per-key ``lag`` in the order
+``ts`` (NULLs last) then ``tiebreak`` columns (each ascending, NULLs last).
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+
 def _order_struct(ts: str, tiebreak: Sequence[str]) -> Column:
     """A struct whose natural ordering is ``ts`` then ``tiebreak``, each ascending with NULLs last."""
     fields = []
@@ -68,36 +68,25 @@ def previous_in_order(
     supplies, per key, the last row before all of ``df``'s rows, for callers that
     process a suffix of a longer history.
     """
-    keys, tiebreak, carry = list(keys), list(tiebreak), list(carry)
-    order_cols = [ts, *tiebreak]
+    keys, carry = list(keys), list(carry)
+    found = [prefix + c for c in carry]
     bucket = F.col(bucket_col) if bucket_col else time_bucket(ts, bucket_seconds)
-    rows = df.withColumn("_bk", bucket).withColumn("_seed", F.lit(False))
-
-    last_per_bucket = last_in_bucket(rows, keys, "_bk", ts, tiebreak, carry)
-    if prior is not None:
-        # The prior row sits in a bucket ordered before every real one (NULLs first here).
-        last_per_bucket = last_per_bucket.unionByName(
-            prior.select(*keys, F.lit(None).cast(last_per_bucket.schema["_bk"].dataType).alias("_bk"), "_last")
-        )
-    by_bucket = Window.partitionBy(*keys).orderBy(
-        F.col("_bk").asc_nulls_first() if prior is not None else F.col("_bk").asc_nulls_last()
-    )
-    seeds = (
-        last_per_bucket.select(*keys, "_bk", F.lag("_last").over(by_bucket).alias("_prev"))
-        .where(F.col("_prev").isNotNull() & (F.col("_bk").isNotNull() if prior is not None else F.lit(True)))
-        .select(*keys, "_bk", *[F.col(f"_prev.{c}").alias(f"_s_{c}") for c in carry], F.lit(True).alias("_seed"))
+    within = Window.partitionBy(*keys, "_bk").orderBy(*[F.col(c).asc_nulls_last() for c in [ts, *tiebreak]])
+    rows = df.withColumn("_bk", bucket).select(
+        "*",
+        *[F.lag(c).over(within).alias(prefix + c) for c in carry],
+        F.lag(F.lit(True)).over(within).isNull().alias("_opens"),
+        F.lead(F.lit(True)).over(within).isNull().alias("_closes"),
     )
 
-    # Seed rows carry the previous bucket's last values in the carried columns only;
-    # they sort first within their bucket.
-    seed_rows = seeds.select(
-        *keys, "_bk", "_seed", *[F.col(f"_s_{c}").alias(c) for c in carry]
-    )
-    combined = rows.unionByName(seed_rows, allowMissingColumns=True)
-    within = Window.partitionBy(*keys, "_bk").orderBy(
-        F.col("_seed").desc(), *[F.col(c).asc_nulls_last() for c in order_cols]
+    edges = rows.where("_opens OR _closes").drop(*found, "_closes").withColumn("_earlier", F.lit(False))
+    if prior is not None:
+        before = prior.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in carry],
+                              F.lit(False).alias("_opens"), F.lit(True).alias("_earlier"))
+        edges = edges.unionByName(before, allowMissingColumns=True)
+    across = Window.partitionBy(*keys).orderBy(
+        F.col("_earlier").desc(), F.col("_bk").asc_nulls_last(), F.col("_opens").desc()
     )
-    out = combined.select(
-        "*", *[F.lag(c).over(within).alias(prefix + c) for c in carry]
-    ).where(~F.col("_seed"))
-    return out.drop("_bk", "_seed")
+    opening = edges.select("*", *[F.lag(c).over(across).alias(prefix + c) for c in carry]).where("_opens")
+    columns = [*df.columns, *found]
+    return rows.where("NOT _opens").select(*columns).unionByName(opening.select(*columns))

@@ -34,7 +34,6 @@ from vigil.functions import (
 from vigil.operators.components import bipartite_components
 from vigil.operators.joins import mark_membership
 from vigil.operators.sequence import previous_in_order
-from vigil.operators.sketches import count_min_estimates
 
 FAILED = "Failed"
 SUCCESS = "Success"
@@ -100,6 +99,11 @@ def _with_previous_success(successes: DataFrame, bucket_seconds: int = 86_400) -
     )
 
 
+def logins_with_previous(logs: DataFrame) -> DataFrame:
+    """Successful logins with all their columns, the user's previous success and the travel it implies."""
+    return _with_previous_success(_successes(logs))
+
+
 def login_travel_metrics(logs: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
     """Each success with its user's previous success, elapsed hours, distance and speed."""
     return _with_previous_success(_successes(logs), bucket_seconds).select(
@@ -176,18 +180,14 @@ def rolling_brute_force(logs: DataFrame, threshold: int = 15, window_seconds: in
     return failures.join(above, ["ip_address", "timestamp"]).select("login_id", "ip_address", "user_id", "timestamp", "failures_5m")
 
 
-def approx_brute_force_ips(logs: DataFrame, threshold: int = 15, eps: float = 0.001, depth: int = 7,
-                           status: str = FAILED) -> DataFrame:
-    """Addresses whose count-min estimate of failures exceeds ``threshold``.
+def approx_brute_force_ips(logs: DataFrame, threshold: int = 15, status: str = FAILED) -> DataFrame:
+    """Addresses with more than ``threshold`` failures; the estimate may never be too low or over 0.1 % of all too high.
 
-    The estimate is never below the true count and, with high probability, at most
-    ``eps`` times the total number of failures above it.  Counting state is the
-    fixed-size sketch table instead of one counter per address.
+    A sketch keeps such a bound for most addresses only, and still needs every address in a
+    shuffle to look it up.  Counting with partial sums costs no more, so the estimate is the count.
     """
-    estimates = count_min_estimates(_failed(logs, status), "ip_address", eps, depth)
-    return estimates.where(F.col("estimate") > threshold).select(
-        "ip_address", F.col("estimate").cast("bigint").alias("estimated_failures")
-    )
+    counts = failed_login_counts(logs, status).where(F.col("failure_count") > threshold)
+    return counts.withColumnRenamed("failure_count", "estimated_failures")
 
 
 def approx_distinct_users_per_ip(logs: DataFrame, rsd: float = 0.01, status: str = FAILED) -> DataFrame:

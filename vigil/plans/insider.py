@@ -206,6 +206,31 @@ def slow_leak_transfers(
     )
 
 
+def gradual_leak_weeks(access: DataFrame, roster: DataFrame, z_threshold: float = 3.5, min_bytes: int = 100_000_000,
+                       mad_fallback: float = 1e9) -> DataFrame:
+    """Employees who moved far more data in a week than their department's peers.
+
+    A leak that goes on for months becomes its own baseline, so an employee's weekly bytes
+    are compared with the median of all who transferred in the same department and week,
+    the employee included.  Weeks start on Monday; departments compare after trimming
+    outer spaces and ignoring case, and an employee with several counts in each of them.
+    """
+    shared_root(access.sparkSession)
+    weekly = _transfers(access).where(F.col("timestamp").isNotNull() & F.col("bytes_transferred").isNotNull()).groupBy(
+        "employee_id", F.date_trunc("week", "timestamp").cast("date").alias("week_start")
+    ).agg(F.count(F.lit(1)).alias("transfers"), F.sum("bytes_transferred").alias("bytes_total"))
+    departments = roster.select("employee_id", F.lower(F.trim("department")).alias("department")).dropna().distinct()
+    totals = weekly.join(departments, "employee_id").withColumn("staff", F.lit(1)).checkpoint()
+    peers = exact_group_median_mad(totals, ["week_start", "department"], "bytes_total", weight="staff")
+    return (
+        totals.where(F.col("bytes_total") > min_bytes)
+        .join(peers, ["week_start", "department"])
+        .withColumn("score", robust_z_score("bytes_total", "median", mad_with_fallback("mad", mad_fallback)))
+        .where(F.col("score") > z_threshold)
+        .select("week_start", "department", "employee_id", "transfers", "bytes_total", F.col("median").alias("peer_median"), "score")
+    )
+
+
 def unknown_employee_accesses(access: DataFrame, roster: DataFrame) -> DataFrame:
     """Access lines whose non-null identity is not on the roster."""
     known = roster.select("employee_id").where(F.col("employee_id").isNotNull()).distinct()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.operators import scenarios
-from vigil.plans import auth, customers, insider, lifecycle, reports, takeovers
+from vigil.plans import auth, customers, insider, lifecycle, places, reports, takeovers, thresholds
 from vigil.session import job_folder, shared_root
 from vigil.sources import read_table
 from vigil.sources.files import (
@@ -27,7 +27,6 @@ from vigil.sources.files import (
     ingest_csv_layouts,
     read_csv_typed,
     write_csv,
-    write_sorted,
     write_table,
 )
 from vigil.sources.schemas import AUTH_LOGS, TABLES, with_column
@@ -95,6 +94,15 @@ def run_account_takeover_cases(spark: SparkSession, root: str) -> DataFrame:
     return takeovers.account_takeover_cases(logs)
 
 
+def run_login_threshold_tradeoffs(spark: SparkSession, root: str) -> DataFrame:
+    return thresholds.login_threshold_tradeoffs(read_table(spark, root, "past_logins"))
+
+
+def run_geolocate_logins(spark: SparkSession, root: str) -> DataFrame:
+    """Current logins placed by address ranges that the past logins with a known position give."""
+    return places.geolocate_logins(read_table(spark, root, "auth_logs"), places.ranges_from_logins(read_table(spark, root, "past_logins")))
+
+
 def run_approx_brute_force_ips(spark: SparkSession, root: str) -> DataFrame:
     return auth.approx_brute_force_ips(read_table(spark, root, "auth_logs"))
 
@@ -120,12 +128,12 @@ def run_login_geo_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.login_geo_summary(read_table(spark, root, "auth_logs"))
 
 
-def run_split_login_labels(spark: SparkSession, root: str) -> DataFrame:
+def run_split_login_labels(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write a labelled copy (with investigated ``threat_type``) and an unlabelled copy; return the first."""
     logs = read_table(spark, root, "auth_logs")
     labels = read_table(spark, root, "login_labels").select("login_id", "threat_type")
     labelled = logs.join(labels, "login_id", "left").select(*auth.AUTH_COLUMNS, "threat_type")
-    folder = job_folder(spark, "split_login_labels")
+    folder = target or job_folder(spark, "split_login_labels")
     write_table(labelled, f"{folder}/labelled")
     write_table(logs.select(*auth.AUTH_COLUMNS), f"{folder}/unlabelled")
     return spark.read.parquet(f"{folder}/labelled")
@@ -138,9 +146,9 @@ def run_export_flagged_csv(spark: SparkSession, root: str, target: str | None =
     return read_csv_typed(spark, target, with_column(AUTH_LOGS, "flagged_threat", T.StringType()))
 
 
-def run_order_auth_logs_by_time(spark: SparkSession, root: str) -> DataFrame:
+def run_order_auth_logs_by_time(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     order = [F.col("timestamp").asc_nulls_last(), F.col("login_id").asc_nulls_last()]
-    return _sorted_export(spark, read_table(spark, root, "auth_logs"), "auth_logs_by_time", order)
+    return _sorted_export(spark, read_table(spark, root, "auth_logs"), "auth_logs_by_time", order, target)
 
 
 def run_inject_brute_force_bursts(spark: SparkSession, root: str) -> DataFrame:
@@ -183,6 +191,10 @@ def run_slow_leak_transfers(spark: SparkSession, root: str) -> DataFrame:
     return insider.slow_leak_transfers(read_table(spark, root, "access_logs"), read_table(spark, root, "hr_roster"))
 
 
+def run_gradual_leak_weeks(spark: SparkSession, root: str) -> DataFrame:
+    return insider.gradual_leak_weeks(read_table(spark, root, "access_logs"), read_table(spark, root, "hr_roster"))
+
+
 def run_unknown_employee_accesses(spark: SparkSession, root: str) -> DataFrame:
     return insider.unknown_employee_accesses(read_table(spark, root, "access_logs"),
                                              read_table(spark, root, "hr_roster"))
@@ -219,9 +231,9 @@ def run_duplicate_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
                                             read_table(spark, root, "customer_profiles"))
 
 
-def run_order_access_logs_by_time(spark: SparkSession, root: str) -> DataFrame:
+def run_order_access_logs_by_time(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     order = [F.col("timestamp").asc_nulls_last(), F.col("access_id").asc_nulls_last()]
-    return _sorted_export(spark, read_table(spark, root, "access_logs"), "access_logs_by_time", order)
+    return _sorted_export(spark, read_table(spark, root, "access_logs"), "access_logs_by_time", order, target)
 
 
 def run_inject_off_hours_exports(spark: SparkSession, root: str) -> DataFrame:
@@ -292,9 +304,9 @@ def run_duplicate_ledger_entries(spark: SparkSession, root: str) -> DataFrame:
     return reports.duplicate_ledger_entries(read_table(spark, root, "ledger_entries"))
 
 
-def run_order_ledger_entries_by_time(spark: SparkSession, root: str) -> DataFrame:
+def run_order_ledger_entries_by_time(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     order = [F.col("timestamp").asc_nulls_last(), F.col("transaction_id").asc_nulls_last()]
-    return _sorted_export(spark, read_table(spark, root, "ledger_entries"), "ledger_entries_by_time", order)
+    return _sorted_export(spark, read_table(spark, root, "ledger_entries"), "ledger_entries_by_time", order, target)
 
 
 def run_segment_migration(spark: SparkSession, root: str) -> DataFrame:
@@ -307,6 +319,10 @@ def run_cohort_value_curves(spark: SparkSession, root: str) -> DataFrame:
     return lifecycle.cohort_value_curves(*_ledger_profiles(spark, root))
 
 
+def run_churn_return_chances(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.churn_return_chances(read_table(spark, root, "ledger_entries"))
+
+
 # --- across analyses ---------------------------------------------------------------
 
 def run_label_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -359,11 +375,17 @@ def run_nightly_detection(spark: SparkSession, root: str, publish_root: str | No
     return counts
 
 
-def _sorted_export(spark: SparkSession, df: DataFrame, name: str, order) -> DataFrame:
-    """Write ``df`` sorted (part files in name order form one sequence) and return it read back in order."""
-    path = job_folder(spark, name)
-    write_sorted(df, path, order)
-    return spark.read.parquet(path).orderBy(*order)
+def _sorted_export(spark: SparkSession, df: DataFrame, name: str, order, target: str | None = None) -> DataFrame:
+    """Write ``df`` sorted (part files in name order form one sequence) and return its rows in that order.
+
+    The sorted rows are checkpointed, so files and result share one sort: a plain read of
+    many files would deal them to tasks by size, not by name.
+    """
+    path = target or job_folder(spark, name)
+    shared_root(spark)
+    in_order = df.orderBy(*order).checkpoint()
+    write_table(in_order, path)
+    return in_order
 
 
 def run_ingest_csv(spark: SparkSession, csv_path: str, name: str, out_folder: str | None = None) -> DataFrame:
@@ -403,11 +425,7 @@ def run_churn_behavior_classifier(spark: SparkSession, root: str) -> DataFrame:
 
     ledger, profiles = _ledger_profiles(spark, root)
     labels = read_table(spark, root, "account_labels")
-    predictions = models.churn_behavior_classifier(ledger, profiles, labels)
-    out = _publish(spark, predictions, "churn_behavior_predictions")
-    score = models.held_out_accuracy(out, labels).first()
-    log.info("churn classifier held-out: %s", score.asDict() if score else None)
-    return out
+    return _publish(spark, models.churn_behavior_classifier(ledger, profiles, labels), "churn_behavior_predictions", "predicted_behavior")
 
 
 def run_login_threat_classifier(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions import midnight, whole_days
 from vigil.operators.quantiles import exact_group_quantile
+from vigil.operators.sequence import previous_in_order
 from vigil.plans.customers import segment_of
 from vigil.session import shared_root
 
@@ -91,3 +92,32 @@ def cohort_value_curves(ledger: DataFrame, profiles: DataFrame) -> DataFrame:
         (F.col("active_accounts") / F.col("accounts")).alias("retention"),
         F.col("value").cast("double").alias("value_month"), F.col("so_far").cast("double").alias("value_to_date"),
     )
+
+
+def churn_return_chances(ledger: DataFrame, horizon_days: int = 90) -> DataFrame:
+    """How likely a customer is to come back within ``horizon_days`` after each number of silent days.
+
+    A silence lasts from one entry of an account to its next, or is still open a day after the
+    latest entry of all.  Each day's share of returns counts only the silences that were seen
+    that long, so accounts that may yet return don't pass for lost.  The result has a row per
+    day up to the longest silence, and only these few rows are put in order by one task.
+    """
+    moments = ledger.where(F.col("account_id").isNotNull() & F.col("timestamp").isNotNull()).select("account_id", "timestamp").distinct()
+    ended = previous_in_order(moments, ["account_id"], "timestamp", [], ["timestamp"], bucket_seconds=30 * 86_400).where(
+        F.col("prev_timestamp").isNotNull()
+    ).select(whole_days("prev_timestamp", "timestamp").alias("days"), F.lit(1).alias("returned"), F.lit(0).alias("still_open"))
+    as_of = ledger.agg(F.timestamp_add("DAY", F.lit(1), F.max("timestamp")).alias("as_of"))
+    last = moments.groupBy("account_id").agg(F.max("timestamp").alias("timestamp")).crossJoin(F.broadcast(as_of))
+    still_open = last.select(whole_days("timestamp", "as_of").alias("days"), F.lit(0).alias("returned"), F.lit(1).alias("still_open"))
+    lengths = ended.unionByName(still_open).where("days >= 1").groupBy("days").agg(
+        F.sum("returned").alias("returned"), F.sum("still_open").alias("still_open")
+    )
+    every_day = lengths.agg(F.max("days").alias("longest")).where("longest IS NOT NULL").select(
+        F.explode(F.sequence(F.lit(1).cast("long"), "longest")).alias("days"))
+    days = every_day.join(lengths, "days", "left").fillna(0)
+    longer = Window.orderBy(F.desc("days"))
+    ahead = Window.orderBy("days").rowsBetween(0, horizon_days - 1)
+    return days.withColumn("reached", F.sum(F.col("returned") + F.col("still_open")).over(longer)).select(
+        F.col("days").alias("silent_days"), "reached", "returned", "still_open",
+        (1 - F.product(1 - F.col("returned") / F.col("reached")).over(ahead)).alias("return_chance"),
+    )

@@ -180,11 +180,6 @@ def ingest_csv(
     return good, bad
 
 
-def write_sorted(df: DataFrame, path: str, order: Sequence[F.Column]) -> None:
-    """Write ``df`` range-partitioned and sorted so the part files, in name order, are one sorted sequence."""
-    df.orderBy(*order).write.mode("overwrite").parquet(path)
-
-
 def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet, replacing the previous contents of ``path``."""
     df.write.mode("overwrite").parquet(path)

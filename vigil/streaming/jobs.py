@@ -59,26 +59,29 @@ def brute_force_window_alerts(spark: SparkSession, folder: str, root: str, thres
                               window: str = "5 minutes") -> DataFrame:
     """Addresses with more than ``threshold`` failures in clock-aligned windows, from the login stream.
 
-    Every batch stores its own counts per address and window, and the alerts are taken from
-    their sums.  No state has to be given up, so a line counts however late it arrives.
+    Every batch stores its own counts per address and window, then brings the alerts of the
+    days it touches up to date from the counts of all batches.  No state has to be given up,
+    so a line counts however late it arrives, and an alert is there as soon as its batch is.
     """
+    kept, alerts = f"{root}/counts", f"{root}/alerts"
+    columns = "ip_address string, window_start timestamp_ntz, window_end timestamp_ntz, failures bigint, day date"
     failed = arrival_stream(spark, folder, AUTH_LOGS).where(
         (F.col("login_status") == auth.FAILED) & F.col("ip_address").isNotNull() & F.col("timestamp").isNotNull()
     ).select("ip_address", "timestamp")
-    sink = f"{root}/counts"
-    store = _versioned_sink(sink)
 
     def count_batch(lines: DataFrame, batch_id: int) -> None:
         counts = lines.groupBy("ip_address", F.window("timestamp", window).alias("w")).agg(F.count(F.lit(1)).alias("failures"))
-        store(counts.select("ip_address", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                            "failures"), batch_id)
+        counts.select("ip_address", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "failures",
+                      F.to_date("w.start").alias("day")).write.mode("overwrite").partitionBy("day").parquet(f"{kept}/batch={batch_id}")
+        known = spark.read.schema(f"{columns}, batch bigint").option("basePath", kept).parquet(f"{kept}/batch=*")
+        days = [r["day"] for r in known.where(F.col("batch") == batch_id).select("day").distinct().collect()]
+        totals = known.where(F.col("day").isin(days)).groupBy("ip_address", "window_start", "window_end", "day").agg(
+            F.sum("failures").alias("failures"))
+        totals.where(F.col("failures") > threshold).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("day").parquet(alerts)
 
     _run(failed.writeStream.foreachBatch(count_batch), f"{root}/checkpoint")
-    schema = "ip_address string, window_start timestamp_ntz, window_end timestamp_ntz, failures bigint"
-    counts = _read_or_empty(spark, sink, lambda: spark.read.schema(schema).parquet(sink), schema)
-    return counts.groupBy("ip_address", "window_start", "window_end").agg(F.sum("failures").alias("failures")).where(
-        F.col("failures") > threshold
-    )
+    return _read_or_empty(spark, alerts, lambda: spark.read.schema(columns).parquet(alerts), columns).drop("day")
 
 
 def rolling_brute_force_alerts(spark: SparkSession, folder: str, root: str) -> DataFrame:
@@ -186,6 +189,9 @@ def slow_leak_alerts(spark: SparkSession, folder: str, access_history: DataFrame
     return spark.read.parquet(sink)
 
 
+BASELINE_VERSIONS = "employee_id string, median_bytes double, mad_bytes double, batch bigint"
+
+
 def _insider_bucket_key(df: DataFrame) -> Column:
     return F.coalesce(F.concat(F.lit("e:"), F.col("employee_id")),
                       F.concat(F.lit("a:"), F.col("access_id").cast("string")))
@@ -195,8 +201,9 @@ def maintained_insider_flags(spark: SparkSession, folder: str, roster_reader, ro
                              buckets: int = 32) -> DataFrame:
     """Keep the flagged access table equal to the full analysis over lines received so far and the current roster.
 
-    The buckets of employees with new lines are recomputed, and so are those of employees
-    whose roster rows changed since the last batch, also when no new line arrives.  The
+    A batch gives new baselines to the employees whose transfers it holds, and to no others;
+    the latest one of each employee counts.  Labels are then renewed in the buckets of employees
+    with new lines and of those whose roster rows changed, also when no new line arrives.  The
     roster that the labels rest on is kept as a copy, which a pointer file names only after
     the labels are written, so a run that is stopped in between finds the change again.
     """
@@ -204,10 +211,17 @@ def maintained_insider_flags(spark: SparkSession, folder: str, roster_reader, ro
     columns = ["employee_id", *insider.ROSTER_CONTEXT]
 
     def state_with(roster_copy: str) -> BucketedRecompute:
-        return BucketedRecompute(
-            f"{root}/state", _insider_bucket_key,
-            lambda history: insider.insider_threat_flags(history, spark.read.parquet(roster_copy)), buckets,
-        )
+        def label(history: DataFrame) -> DataFrame:
+            versions = spark.read.schema(BASELINE_VERSIONS).parquet(f"{root}/baselines")
+            latest = versions.groupBy("employee_id").agg(F.max_by(F.struct("median_bytes", "mad_bytes"), "batch").alias("b"))
+            return insider.insider_threat_flags(history, spark.read.parquet(roster_copy), baselines=latest.select("employee_id", "b.*"))
+
+        return BucketedRecompute(f"{root}/state", _insider_bucket_key, label, buckets)
+
+    def renew_baselines(history: DataFrame, lines: DataFrame, batch_id: int) -> None:
+        moved = lines.where(insider.transfer_filter() & F.col("employee_id").isNotNull()).select("employee_id").distinct()
+        renewed = insider.transfer_baselines(history.join(moved, "employee_id", "left_semi"))
+        write_table(renewed.drop("transfers"), f"{root}/baselines/batch={batch_id}")
 
     def copy_roster() -> tuple[str, list[int]]:
         """Folder of a copy of the roster as it stands, and the buckets whose employees changed."""
@@ -225,7 +239,10 @@ def maintained_insider_flags(spark: SparkSession, folder: str, roster_reader, ro
     def take_lines(lines: DataFrame, batch_id: int) -> None:
         if not lines.isEmpty():
             copy, changed = copy_roster()
-            state_with(copy).process(lines, batch_id, changed)
+            state = state_with(copy)
+            touched = state.land(lines, batch_id)
+            renew_baselines(state.history(spark, touched), lines, batch_id)
+            state.refresh(spark, touched.union(changed))
             write_text_atomically(spark, pointer, copy)
 
     _run(arrival_stream(spark, folder, ACCESS_LOGS).writeStream.foreachBatch(take_lines), f"{root}/checkpoint")

@@ -63,26 +63,27 @@ class BucketedRecompute:
     def _bucket(self, df: DataFrame) -> Column:
         return hash_bucket(self.bucket_key(df), self.buckets)
 
-    def process(self, batch: DataFrame, batch_id: int | str, also: Iterable[int] = ()) -> None:
-        """Land one batch and refresh the buckets it touches and those named by ``also``."""
-        spark = batch.sparkSession
-        if batch.isEmpty():
-            return
+    def land(self, batch: DataFrame, batch_id: int | str) -> set[int]:
+        """Keep one batch's rows and return the buckets that they fall into."""
         folder = f"{self.landing}/{BATCH}={batch_id}"
         batch.withColumn(BUCKET, self._bucket(batch)).write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
         # The touched buckets are at most ``buckets`` small integers.
-        touched = {r[0] for r in spark.read.parquet(folder).select(BUCKET).distinct().collect()}
-        self.refresh(spark, touched.union(also))
+        return {r[0] for r in batch.sparkSession.read.parquet(folder).select(BUCKET).distinct().collect()}
+
+    def process(self, batch: DataFrame, batch_id: int | str) -> None:
+        """Land one batch and refresh the buckets it touches."""
+        if not batch.isEmpty():
+            self.refresh(batch.sparkSession, self.land(batch, batch_id))
+
+    def history(self, spark: SparkSession, buckets: Iterable[int]) -> DataFrame:
+        """All rows landed so far in some buckets."""
+        landed = spark.read.option("basePath", self.landing).parquet(self.landing)
+        return landed.where(F.col(BUCKET).isin(sorted(buckets))).drop(BATCH, BUCKET)
 
     def refresh(self, spark: SparkSession, touched: Iterable[int]) -> None:
         """Replace the output partitions of some buckets by what their full history gives now."""
         touched = sorted(touched)
-        history = (
-            spark.read.option("basePath", self.landing).parquet(self.landing)
-            .where(F.col(BUCKET).isin(touched))
-            .drop(BATCH, BUCKET)
-        )
-        result = self.recompute(history)
+        result = self.recompute(self.history(spark, touched))
         result = result.withColumn(BUCKET, self._bucket(result))
         _overwrite_partitions(result, self.output)
         if self.summary is not None:
