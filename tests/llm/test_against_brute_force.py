@@ -184,6 +184,15 @@ def test_every_token_run_of_a_word_is_a_candidate(spark):
     ]
 
 
+def test_passwords_are_candidates(spark):
+    # Made-up passwords: letters only, short, and assigned within one word; prose is none.
+    texts = ["password: correcthorse now", "PASSWORD=opensesame", "use hunter2x9 or sunFlower today", "nothing remarkable happened: no"]
+    found = secret_scan.find_candidates(documents(spark, texts)).collect()
+    assert sorted((r["doc_id"], r["candidate"]) for r in found) == [
+        (0, "correcthorse"), (1, "PASSWORD=opensesame"), (2, "hunter2x9"), (2, "sunFlower")
+    ]
+
+
 def test_tokens_equal_those_of_another_encoder(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
     tokens = byte_bpe.read_ranks(open(path, "rb").read())

@@ -1,8 +1,9 @@
 """Secret scan with a random forest that removes false positives.
 
-Candidates are all long runs of token characters with a digit among them, also where several
-stand in one word, as in JSON without spaces.  Most are harmless: checksums, commit ids, card
-and order numbers.  A forest trained on labelled findings tells them apart by length, changes
+Candidates are runs of eight or more token characters that hold a digit, a capital after a small
+letter or an assignment, also where several stand in one word, as in JSON without spaces.  After
+a word that ends in ``=`` or ``:`` every such run is one, so passwords of letters only are seen
+too.  Most candidates are harmless: checksums, commit ids, names, card and order numbers.  A forest trained on labelled findings tells them apart by length, changes
 between character kinds, the share covered by dictionary words, the path they come from and
 the words around them.  Dictionary and telling neighbours are learned from the labelled
 findings too.
@@ -29,8 +30,9 @@ from pyspark.sql import functions as F
 from vigil.llm.inputs import bounded_sample
 from vigil.llm.statistics import let, words_of
 
-MIN_LENGTH = 16
+MIN_LENGTH = 8
 TOKEN = "[A-Za-z0-9_+/=.-]{%d,}" % MIN_LENGTH
+MIXED = "[0-9]|[a-z][A-Z]|=[^=]"
 SUSPECT_PATH = "(?i)test|example|sample|fixture|doc"
 NEIGHBOURS = ("before_2", "before_1", "after_1")
 SECRET_SCORE = 0.5
@@ -40,10 +42,11 @@ def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
     """``doc_id, path, word, candidate`` and the neighbouring words, one row for each candidate in ``text``."""
     def of(words: Column) -> Column:
         near = lambda i, step: F.coalesce(F.get(words, i + step), F.lit("")).alias
-        runs = lambda w: F.filter(F.regexp_extract_all(w, F.lit(TOKEN), F.lit(0)), lambda run: run.rlike("[0-9]"))
+        assigned = lambda i: F.coalesce(F.get(words, i - 1).rlike("[=:]$"), F.lit(False))
+        runs = lambda w, i: F.filter(F.regexp_extract_all(w, F.lit(TOKEN), F.lit(0)), lambda run: run.rlike(MIXED) | assigned(i))
         found = F.transform(words, lambda w, i: F.when(
-            (F.length(w) >= MIN_LENGTH) & w.rlike("[0-9]") & w.rlike(TOKEN),
-            F.transform(runs(w), lambda run: F.struct(
+            (F.length(w) >= MIN_LENGTH) & (w.rlike(MIXED) | assigned(i)) & w.rlike(TOKEN),
+            F.transform(runs(w, i), lambda run: F.struct(
                 i.alias("word"), run.alias("candidate"), near(i, -2)("before_2"), near(i, -1)("before_1"), near(i, 1)("after_1")
             )),
         ))
