@@ -120,3 +120,16 @@ def test_only_employees_with_new_transfers_get_new_baselines(spark):
         flags = streams.maintained_insider_flags(spark, folder, lambda: roster, root, buckets=1)
         assert _same(flags, insider.insider_threat_flags(access_df(spark, seen), roster))
     assert [r["employee_id"] for r in spark.read.parquet(f"{root}/baselines/batch=1").collect()] == ["EMP-1"]
+
+
+def test_a_batch_writes_one_file_per_folder_however_many_tasks_read_it(spark):
+    import glob
+
+    from vigil.streaming.login_state import IncrementalLoginFlags
+
+    rows = [login(i, at(minutes=i), user=f"U{i % 7}", ip=f"{i % 5}", status=["Failed", "Success"][i % 2]) for i in range(200)]
+    state = IncrementalLoginFlags(tempfile.mkdtemp(prefix="logins-", dir="/tmp"), buckets=2)
+    state.process(auth_df(spark, rows).repartition(6), 0)
+    for table in (f"{state.landing}/batch=0", state.output):
+        assert len(glob.glob(f"{table}/*/*/*.parquet")) == len(glob.glob(f"{table}/*/*/"))
+    assert _same(state.read_output(spark), auth.auth_threat_flags(auth_df(spark, rows)))

@@ -56,7 +56,7 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
 # --- login stream ------------------------------------------------------------------
 
 def brute_force_window_alerts(spark: SparkSession, folder: str, root: str, threshold: int = 15,
-                              window: str = "5 minutes") -> DataFrame:
+                              window: str = "5 minutes", files_per_trigger: int = 1) -> DataFrame:
     """Addresses with more than ``threshold`` failures in clock-aligned windows, from the login stream.
 
     Every batch stores its own counts per address and window, then brings the alerts of the
@@ -65,7 +65,7 @@ def brute_force_window_alerts(spark: SparkSession, folder: str, root: str, thres
     """
     kept, alerts = f"{root}/counts", f"{root}/alerts"
     columns = "ip_address string, window_start timestamp_ntz, window_end timestamp_ntz, failures bigint, day date"
-    failed = arrival_stream(spark, folder, AUTH_LOGS).where(
+    failed = arrival_stream(spark, folder, AUTH_LOGS, files_per_trigger).where(
         (F.col("login_status") == auth.FAILED) & F.col("ip_address").isNotNull() & F.col("timestamp").isNotNull()
     ).select("ip_address", "timestamp")
 
@@ -84,35 +84,37 @@ def brute_force_window_alerts(spark: SparkSession, folder: str, root: str, thres
     return _read_or_empty(spark, alerts, lambda: spark.read.schema(columns).parquet(alerts), columns).drop("day")
 
 
-def rolling_brute_force_alerts(spark: SparkSession, folder: str, root: str) -> DataFrame:
+def rolling_brute_force_alerts(spark: SparkSession, folder: str, root: str, files_per_trigger: int = 1) -> DataFrame:
     """Failed logins with more than 15 failures of their address in the five minutes up to them; alerts are only added."""
     alerts = RollingAlerts(f"{root}/state")
-    _run(arrival_stream(spark, folder, AUTH_LOGS).writeStream.foreachBatch(alerts), f"{root}/checkpoint")
+    _run(arrival_stream(spark, folder, AUTH_LOGS, files_per_trigger).writeStream.foreachBatch(alerts), f"{root}/checkpoint")
     return _read_or_empty(spark, alerts.root, lambda: alerts.read_alerts(spark), ALERTS)
 
 
-def incremental_auth_flags(spark: SparkSession, folder: str, root: str, buckets: int = 8) -> IncrementalLoginFlags:
+def incremental_auth_flags(spark: SparkSession, folder: str, root: str, buckets: int = 8,
+                           files_per_trigger: int = 1) -> IncrementalLoginFlags:
     """Keep the flagged login table equal to the full analysis over all lines received so far.
 
     Per-batch work is bounded by how late lines arrive, not by history (see
     ``IncrementalLoginFlags``); progress is the stream's checkpoint.
     """
     state = IncrementalLoginFlags(f"{root}/state", buckets)
-    stream = arrival_stream(spark, folder, AUTH_LOGS)
+    stream = arrival_stream(spark, folder, AUTH_LOGS, files_per_trigger)
     _run(stream.writeStream.foreachBatch(state), f"{root}/checkpoint")
     return state
 
 
-def maintained_auth_flags(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    return incremental_auth_flags(spark, folder, root).read_output(spark)
+def maintained_auth_flags(spark: SparkSession, folder: str, root: str, files_per_trigger: int = 1) -> DataFrame:
+    return incremental_auth_flags(spark, folder, root, files_per_trigger=files_per_trigger).read_output(spark)
 
 
-def daily_threat_counts(spark: SparkSession, folder: str, root: str) -> DataFrame:
+def daily_threat_counts(spark: SparkSession, folder: str, root: str, files_per_trigger: int = 1) -> DataFrame:
     """Flagged logins per event date and label; days touched by late lines are recounted each batch."""
-    return incremental_auth_flags(spark, folder, root).read_daily(spark)
+    return incremental_auth_flags(spark, folder, root, files_per_trigger=files_per_trigger).read_daily(spark)
 
 
-def impossible_travel_alerts(spark: SparkSession, folder: str, root: str, buckets: int = 8) -> DataFrame:
+def impossible_travel_alerts(spark: SparkSession, folder: str, root: str, buckets: int = 8,
+                             files_per_trigger: int = 1) -> DataFrame:
     """Impossible-travel alerts from the login stream; late lines revise or withdraw earlier alerts.
 
     Each user's successes are kept per (bucket, period); a batch recomputes only the
@@ -121,7 +123,7 @@ def impossible_travel_alerts(spark: SparkSession, folder: str, root: str, bucket
     invalidates disappear.
     """
     state = IncrementalLoginFlags(f"{root}/state", buckets)
-    stream = arrival_stream(spark, folder, AUTH_LOGS).where(
+    stream = arrival_stream(spark, folder, AUTH_LOGS, files_per_trigger).where(
         (F.col("login_status") == auth.SUCCESS) & F.col("user_id").isNotNull()
     )
     _run(stream.writeStream.foreachBatch(state), f"{root}/checkpoint")
@@ -131,9 +133,9 @@ def impossible_travel_alerts(spark: SparkSession, folder: str, root: str, bucket
 # --- access stream -----------------------------------------------------------------
 
 def off_hours_exfiltration_alerts(spark: SparkSession, folder: str, roster: DataFrame, root: str,
-                                  min_bytes: float = 1e9) -> DataFrame:
+                                  min_bytes: float = 1e9, files_per_trigger: int = 1) -> DataFrame:
     """Off-shift bulk transfers as access lines stream in, joined to the static roster (one alert per row)."""
-    stream = arrival_stream(spark, folder, ACCESS_LOGS)
+    stream = arrival_stream(spark, folder, ACCESS_LOGS, files_per_trigger)
     ctx = roster.select("employee_id", "department", "shift_start_hour", "shift_end_hour").where(
         F.col("employee_id").isNotNull()
     )
@@ -165,7 +167,7 @@ def frozen_baselines(access: DataFrame, cutoff: str, mad_fallback: float = 1e9)
 
 def slow_leak_alerts(spark: SparkSession, folder: str, access_history: DataFrame, root: str,
                      cutoff: str = "2024-07-01 00:00:00", z_threshold: float = 3.5,
-                     min_bytes: float = 1e8) -> DataFrame:
+                     min_bytes: float = 1e8, files_per_trigger: int = 1) -> DataFrame:
     """Score streamed transfers (at or after ``cutoff``) against baselines frozen before the stream starts."""
     baseline_path = f"{root}/baselines"
     # Frozen once: a restarted stream keeps scoring against the baselines it started with.
@@ -173,7 +175,7 @@ def slow_leak_alerts(spark: SparkSession, folder: str, access_history: DataFrame
     if "median_bytes" not in baselines.columns:
         write_table(frozen_baselines(access_history, cutoff), baseline_path)
         baselines = spark.read.parquet(baseline_path)
-    stream = arrival_stream(spark, folder, ACCESS_LOGS)
+    stream = arrival_stream(spark, folder, ACCESS_LOGS, files_per_trigger)
     alerts = (
         stream.where(insider.is_transfer() & F.col("employee_id").isNotNull()
                      & (F.col("timestamp") >= F.lit(cutoff).cast("timestamp_ntz")))
@@ -198,7 +200,7 @@ def _insider_bucket_key(df: DataFrame) -> Column:
 
 
 def maintained_insider_flags(spark: SparkSession, folder: str, roster_reader, root: str,
-                             buckets: int = 32) -> DataFrame:
+                             buckets: int = 32, files_per_trigger: int = 1) -> DataFrame:
     """Keep the flagged access table equal to the full analysis over lines received so far and the current roster.
 
     A batch gives new baselines to the employees whose transfers it holds, and to no others;
@@ -245,7 +247,7 @@ def maintained_insider_flags(spark: SparkSession, folder: str, roster_reader, ro
             state.refresh(spark, touched.union(changed))
             write_text_atomically(spark, pointer, copy)
 
-    _run(arrival_stream(spark, folder, ACCESS_LOGS).writeStream.foreachBatch(take_lines), f"{root}/checkpoint")
+    _run(arrival_stream(spark, folder, ACCESS_LOGS, files_per_trigger).writeStream.foreachBatch(take_lines), f"{root}/checkpoint")
     copy, changed = copy_roster()
     state = state_with(copy)
     if changed:
@@ -270,10 +272,10 @@ def upsert_employee_baselines(spark: SparkSession, access: DataFrame, root: str,
 
 # --- ledger stream -----------------------------------------------------------------
 
-def running_account_totals(spark: SparkSession, folder: str, root: str) -> DataFrame:
+def running_account_totals(spark: SparkSession, folder: str, root: str, files_per_trigger: int = 1) -> DataFrame:
     """Running last activity, count and exact total per account from the ledger stream."""
     totals = (
-        arrival_stream(spark, folder, LEDGER_ENTRIES)
+        arrival_stream(spark, folder, LEDGER_ENTRIES, files_per_trigger)
         .where(F.col("account_id").isNotNull())
         .groupBy("account_id")
         .agg(

@@ -58,6 +58,11 @@ def login_bucket_key(df: DataFrame) -> Column:
     )
 
 
+def _dealt(df: DataFrame) -> DataFrame:
+    """Rows dealt out by folder, large ones over several tasks, since a writing task sorts all its rows by folder."""
+    return df.hint("rebalance", BUCKET, DAY)
+
+
 class IncrementalLoginFlags:
     """Keeps ``auth_threat_flags`` over all lines received so far, batch by batch."""
 
@@ -90,7 +95,7 @@ class IncrementalLoginFlags:
 
     def _overwrite(self, df: DataFrame, path: str) -> None:
         (
-            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            _dealt(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET, DAY).parquet(path)
         )
 
@@ -101,10 +106,10 @@ class IncrementalLoginFlags:
         if batch.isEmpty():
             return
         landed = f"{self.landing}/batch={batch_id}"
+        dated = batch.withColumn(BUCKET, hash_bucket(login_bucket_key(batch), self.buckets)).withColumn(
+            DAY, event_day(period=self.period))
         (
-            batch.withColumn(BUCKET, hash_bucket(login_bucket_key(batch), self.buckets))
-            .withColumn(DAY, event_day(period=self.period))
-            .write.mode("overwrite").partitionBy(BUCKET, DAY).parquet(landed)
+            _dealt(dated).write.mode("overwrite").partitionBy(BUCKET, DAY).parquet(landed)
         )
         new = spark.read.parquet(landed)
 
