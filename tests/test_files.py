@@ -3,6 +3,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigil.sources.files import ingest_csv, ingest_csv_layouts, read_csv_typed, read_text, write_csv, write_text_atomically
 from vigil.sources.schemas import AUTH_LOGS, LEDGER_ENTRIES
@@ -102,3 +103,23 @@ def test_small_files_are_replaced_in_place(spark):
     for text in ("one", "two"):
         write_text_atomically(spark, path, text)
         assert read_text(spark, path) == text
+
+
+def test_a_large_csv_file_is_shared_by_several_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
+    schema = T.StructType.fromDDL("id bigint, note string")
+    lines = [f'{i},"a, ""b"" {i}"' for i in range(20_000)]
+    with open(f"{folder}/plain.csv", "w") as file:
+        file.write("\n".join(["id,note", *lines]))
+    with open(f"{folder}/breaks.csv", "w") as file:
+        file.write('id,note\n-1,"two\nlines"\n')
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        good, bad = ingest_csv(spark, folder, schema)
+        assert good.where("id >= 0").select(F.spark_partition_id()).distinct().count() > 3
+        rows = {r["id"]: r["note"] for r in good.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert rows == {-1: "two\nlines"} | {i: f'a, "b" {i}' for i in range(20_000)}
+    assert bad.count() == 0
