@@ -133,3 +133,22 @@ def test_a_batch_writes_one_file_per_folder_however_many_tasks_read_it(spark):
     for table in (f"{state.landing}/batch=0", state.output):
         assert len(glob.glob(f"{table}/*/*/*.parquet")) == len(glob.glob(f"{table}/*/*/"))
     assert _same(state.read_output(spark), auth.auth_threat_flags(auth_df(spark, rows)))
+
+
+def test_a_batch_leaves_the_labels_of_earlier_small_lines_in_place(spark):
+    import glob
+
+    from builders import access, access_df, employee, roster_df
+    from vigil.plans import insider
+
+    # Made-up downloads, small and large ones.
+    rows = [access(i, at(minutes=i), employee="EMP-1", nbytes=(150 + i) * 1_000_000 if i % 2 else i) for i in range(40)]
+    folder, root = tempfile.mkdtemp(prefix="access-", dir="/tmp"), tempfile.mkdtemp(prefix="insider-", dir="/tmp")
+    roster = roster_df(spark, [employee("EMP-1", 0, 24)])
+    written = []
+    for part in range(2):
+        access_df(spark, rows[part * 20:part * 20 + 20]).coalesce(1).write.parquet(f"{folder}/part={part}")
+        flags = streams.maintained_insider_flags(spark, folder, lambda: roster, root, buckets=1)
+        assert _same(flags, insider.insider_threat_flags(access_df(spark, rows[:part * 20 + 20]), roster))
+        written.append(set(glob.glob(f"{root}/flags/**/*.parquet", recursive=True)))
+    assert len(written[0] & written[1]) == 1

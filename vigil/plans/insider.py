@@ -42,6 +42,7 @@ TRANSFER_ACTIONS = ("Download", "Export")
 MIDNIGHT_EXFILTRATION = "Midnight Exfiltration"
 SLOW_LEAK = "Volume Anomaly (Slow Leak)"
 NO_THREAT = "None"
+LEAK_BYTES = 100_000_000
 
 ACCESS_COLUMNS = [
     "access_id", "timestamp", "received_at", "employee_id", "system_accessed", "action", "bytes_transferred",
@@ -60,11 +61,16 @@ def transfer_filter(actions: Sequence[str] = TRANSFER_ACTIONS) -> F.Column:
     return F.col("action").isin(*actions)
 
 
-def enrich_access_logs(access: DataFrame, roster: DataFrame) -> DataFrame:
-    """Access lines with the roster's context columns and ``hour_of_day``."""
-    joined = left_join_on_key(access.select(*ACCESS_COLUMNS), roster.select("employee_id", *ROSTER_CONTEXT),
+def is_scored(leak_bytes: int = LEAK_BYTES) -> F.Column:
+    """Whether a line's label can depend on its employee's baseline; other labels follow from line and roster."""
+    return is_transfer() & is_true(F.col("bytes_transferred") > leak_bytes)
+
+
+def enrich_access_logs(access: DataFrame, roster: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Access lines with the roster's context columns and ``hour_of_day``, then the ``keep`` columns of the lines."""
+    joined = left_join_on_key(access.select(*ACCESS_COLUMNS, *keep), roster.select("employee_id", *ROSTER_CONTEXT),
                               "employee_id")
-    return joined.withColumn("hour_of_day", hour_of_day("timestamp")).select(*ENRICHED_COLUMNS)
+    return joined.withColumn("hour_of_day", hour_of_day("timestamp")).select(*ENRICHED_COLUMNS, *keep)
 
 
 def _midnight_rule(min_bytes: int) -> F.Column:
@@ -150,11 +156,12 @@ def _labelled(
     z_threshold: float,
     mad_fallback: float,
     baselines: DataFrame | None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Enriched rows with ``flagged_threat`` and, for scored transfers, ``robust_z_score``."""
     if baselines is None:
         baselines = transfer_baselines(access)
-    scored = _score(enrich_access_logs(access, roster), baselines, mad_fallback).withColumn(
+    scored = _score(enrich_access_logs(access, roster, keep), baselines, mad_fallback).withColumn(
         "robust_z_score", F.when(is_transfer(), F.col("robust_z_score"))
     )
     midnight = _midnight_rule(exfil_bytes)
@@ -163,6 +170,7 @@ def _labelled(
         *ENRICHED_COLUMNS,
         first_label([(midnight, MIDNIGHT_EXFILTRATION), (leak, SLOW_LEAK)], NO_THREAT).alias("flagged_threat"),
         "robust_z_score",
+        *keep,
     )
 
 
@@ -170,18 +178,20 @@ def insider_threat_flags(
     access: DataFrame,
     roster: DataFrame,
     exfil_bytes: int = 1_000_000_000,
-    leak_bytes: int = 100_000_000,
+    leak_bytes: int = LEAK_BYTES,
     z_threshold: float = 3.5,
     mad_fallback: float = 1e9,
     baselines: DataFrame | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Enriched access lines with ``flagged_threat``; see the module docstring for the rules.
 
     ``baselines`` (employee_id, median_bytes, mad_bytes) may be supplied, e.g. a
     maintained baseline table; by default they are computed over ``access``.
+    ``keep`` names further columns of ``access`` that the result keeps.
     """
-    return _labelled(access, roster, exfil_bytes, leak_bytes, z_threshold, mad_fallback, baselines).select(
-        *ENRICHED_COLUMNS, "flagged_threat"
+    return _labelled(access, roster, exfil_bytes, leak_bytes, z_threshold, mad_fallback, baselines, keep).select(
+        *ENRICHED_COLUMNS, "flagged_threat", *keep
     )
 
 
@@ -189,7 +199,7 @@ def slow_leak_transfers(
     access: DataFrame,
     roster: DataFrame,
     exfil_bytes: int = 1_000_000_000,
-    leak_bytes: int = 100_000_000,
+    leak_bytes: int = LEAK_BYTES,
     z_threshold: float = 3.5,
     mad_fallback: float = 1e9,
     baselines: DataFrame | None = None,

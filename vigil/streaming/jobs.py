@@ -20,7 +20,7 @@ from vigil.sources.files import read_text, write_table, write_text_atomically
 from vigil.sources.schemas import ACCESS_LOGS, AUTH_LOGS, LEDGER_ENTRIES
 from vigil.streaming.login_state import IncrementalLoginFlags
 from vigil.streaming.rolling_alerts import ALERTS, RollingAlerts
-from vigil.streaming.state import BucketedRecompute, DateBatches, hash_bucket
+from vigil.streaming.state import BUCKET, BucketedRecompute, DateBatches, hash_bucket
 
 
 def arrival_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int = 1) -> DataFrame:
@@ -204,21 +204,44 @@ def maintained_insider_flags(spark: SparkSession, folder: str, roster_reader, ro
     """Keep the flagged access table equal to the full analysis over lines received so far and the current roster.
 
     A batch gives new baselines to the employees whose transfers it holds, and to no others;
-    the latest one of each employee counts.  Labels are then renewed in the buckets of employees
-    with new lines and of those whose roster rows changed, also when no new line arrives.  The
+    the latest one of each employee counts.  Only large transfers depend on baselines, so the
+    output keeps them apart: a batch labels its own lines and, in the buckets that it touches,
+    the earlier large transfers.  All lines are labelled anew only in the buckets of employees
+    whose roster rows changed, also when no new line arrives.  The
     roster that the labels rest on is kept as a copy, which a pointer file names only after
     the labels are written, so a run that is stopped in between finds the change again.
     """
     pointer = f"{root}/roster"
     columns = ["employee_id", *insider.ROSTER_CONTEXT]
 
-    def state_with(roster_copy: str) -> BucketedRecompute:
-        def label(history: DataFrame) -> DataFrame:
-            versions = spark.read.schema(BASELINE_VERSIONS).parquet(f"{root}/baselines")
-            latest = versions.groupBy("employee_id").agg(F.max_by(F.struct("median_bytes", "mad_bytes"), "batch").alias("b"))
-            return insider.insider_threat_flags(history, spark.read.parquet(roster_copy), baselines=latest.select("employee_id", "b.*"))
-
-        return BucketedRecompute(f"{root}/state", _insider_bucket_key, label, buckets)
+    landing, output = f"{root}/lines", f"{root}/flags"
+
+    def dealt(rows: DataFrame, folder: str) -> DataFrame:
+        """Rows dealt out by bucket and folder; one service account can fill a folder, so several tasks share each."""
+        shared = rows.withColumn("_share", hash_bucket(F.col("access_id"), 8))
+        return shared.hint("rebalance", BUCKET, folder, "_share").drop("_share")
+
+    def land(lines: DataFrame, batch_id: int) -> list[int]:
+        """Keep one batch's lines and return the buckets that they fall into."""
+        keyed = lines.withColumn(BUCKET, hash_bucket(_insider_bucket_key(lines), buckets)).withColumn(
+            "scored", insider.is_scored().cast("int"))
+        dealt(keyed, "scored").write.mode("overwrite").partitionBy(BUCKET, "scored").parquet(
+            f"{landing}/batch={batch_id}")
+        own = landed(lines.sparkSession).where(F.col("batch") == batch_id)
+        return [row[BUCKET] for row in own.select(BUCKET).distinct().collect()]
+
+    def landed(spark: SparkSession) -> DataFrame:
+        return spark.read.option("basePath", landing).parquet(landing)
+
+    def renew_labels(spark: SparkSession, which: Column, roster_copy: str) -> None:
+        """Label the lines for which ``which`` holds; they replace the output folders that they fall into."""
+        versions = spark.read.schema(BASELINE_VERSIONS).parquet(f"{root}/baselines")
+        latest = versions.groupBy("employee_id").agg(F.max_by(F.struct("median_bytes", "mad_bytes"), "batch").alias("b"))
+        part = F.when(F.col("scored") == 1, "scored").otherwise(F.concat(F.lit("batch"), F.col("batch")))
+        flags = insider.insider_threat_flags(landed(spark).where(which).withColumn("part", part), spark.read.parquet(roster_copy),
+                                             baselines=latest.select("employee_id", "b.*"), keep=[BUCKET, "part"])
+        dealt(flags, "part").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy(BUCKET, "part").parquet(output)
 
     def renew_baselines(history: DataFrame, lines: DataFrame, batch_id: int) -> None:
         moved = lines.where(insider.transfer_filter() & F.col("employee_id").isNotNull()).select("employee_id").distinct()
@@ -241,19 +264,18 @@ def maintained_insider_flags(spark: SparkSession, folder: str, roster_reader, ro
     def take_lines(lines: DataFrame, batch_id: int) -> None:
         if not lines.isEmpty():
             copy, changed = copy_roster()
-            state = state_with(copy)
-            touched = state.land(lines, batch_id)
-            renew_baselines(state.history(spark, touched), lines, batch_id)
-            state.refresh(spark, touched.union(changed))
+            touched = land(lines, batch_id)
+            renew_baselines(landed(spark).where(F.col(BUCKET).isin(touched)), lines, batch_id)
+            own, scored = F.col("batch") == batch_id, F.col("scored") == 1
+            renew_labels(spark, (own & ~scored) | (scored & F.col(BUCKET).isin(touched)) | F.col(BUCKET).isin(changed), copy)
             write_text_atomically(spark, pointer, copy)
 
     _run(arrival_stream(spark, folder, ACCESS_LOGS, files_per_trigger).writeStream.foreachBatch(take_lines), f"{root}/checkpoint")
     copy, changed = copy_roster()
-    state = state_with(copy)
     if changed:
-        state.refresh(spark, changed)
+        renew_labels(spark, F.col(BUCKET).isin(changed), copy)
         write_text_atomically(spark, pointer, copy)
-    return state.read_output(spark).select(*insider.ENRICHED_COLUMNS, "flagged_threat")
+    return spark.read.parquet(output).select(*insider.ENRICHED_COLUMNS, "flagged_threat")
 
 
 def upsert_employee_baselines(spark: SparkSession, access: DataFrame, root: str, dates_per_batch: int = 1,
