@@ -152,3 +152,19 @@ def test_a_batch_leaves_the_labels_of_earlier_small_lines_in_place(spark):
         assert _same(flags, insider.insider_threat_flags(access_df(spark, rows[:part * 20 + 20]), roster))
         written.append(set(glob.glob(f"{root}/flags/**/*.parquet", recursive=True)))
     assert len(written[0] & written[1]) == 1
+
+
+def test_last_success_before_a_batch_is_found_without_sorting_history(spark, capsys):
+    from vigil.streaming.login_state import CARRY, IncrementalLoginFlags
+
+    # Made-up last successes of two users; the latest one of U1 has no position.
+    rows = [("U1", 0, "d20240930", (at(days=1), 3.1, 101.6, 3.1, 101.6)), ("U1", 0, "d20241007", (at(days=8), None, None, None, None)),
+            ("U1", 0, "d20241014", (at(days=15), 52.3, 4.9, 52.3, 4.9)), ("U2", 1, "d20241007", (at(days=9), 52.3, 4.9, 52.3, 4.9)),
+            ("U2", 1, "dnone", (None, 3.1, 101.6, 3.1, 101.6))]
+    last = ", ".join(f"{c}: {'timestamp_ntz' if c == 'timestamp' else 'double'}" for c in CARRY)
+    summary = spark.createDataFrame(rows, f"user_id string, bucket int, day string, _last struct<{last}>")
+    found = IncrementalLoginFlags._last_before(summary, {0: "d20241014", 1: "dnone"})
+    assert {(r["user_id"], tuple(r["_last"])) for r in found.collect()} == {("U1", rows[1][3]), ("U2", rows[3][3])}
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan

@@ -176,16 +176,26 @@ class IncrementalLoginFlags:
             .withColumn("_lon", nan_to_null("longitude"))
         )
 
+    @staticmethod
+    def _last_before(summary: DataFrame, start: dict) -> DataFrame:
+        """Each user's last success before the periods in ``start``, from the last ones per period.
+
+        Every value is picked by the period's number.  Numbers can be renewed in place while
+        rows are aggregated, so a task holds one row per user; with a text or a struct Spark
+        would sort the rows of all earlier periods instead.
+        """
+        before = None
+        for b, d in start.items():
+            cond = (F.col(BUCKET) == b) & (F.col(DAY) < d)
+            before = cond if before is None else before | cond
+        number = F.substring(DAY, 2, 8).try_cast("int")  # undated rows come last, so never before a period
+        picked = [F.max_by(F.col(f"_last.{c}"), number).alias(c) for c in CARRY]
+        return summary.where(before).groupBy("user_id").agg(*picked).select("user_id", F.struct(*CARRY).alias("_last"))
+
     def _label(self, spark: SparkSession, window: DataFrame, counts: DataFrame, start: dict) -> DataFrame:
         keep = [*auth.AUTH_COLUMNS, BUCKET, DAY]
         summary = self._read(spark, self.summary)
-        prior = None
-        if summary is not None:
-            before = None
-            for b, d in start.items():
-                cond = (F.col(BUCKET) == b) & (F.col(DAY) < d)
-                before = cond if before is None else before | cond
-            prior = summary.where(before).groupBy("user_id").agg(F.max_by("_last", DAY).alias("_last"))
+        prior = None if summary is None else self._last_before(summary, start)
         seq = previous_in_order(self._successes(window), ["user_id"], "timestamp", TIEBREAK, CARRY,
                                 bucket_col=DAY, prior=prior)
         hours = elapsed_hours("prev_timestamp", "timestamp")
